@@ -129,6 +129,23 @@ def restatement_delta_by_date(records: DataFrame, after: DataFrame) -> DataFrame
     )
 
 
+def resume_stage(staged: DataFrame, reloaded: DataFrame, slice_from: dt.date, slice_to: dt.date) -> DataFrame:
+    """The stage of one month slice after a stopped attempt is resumed.
+
+    The last staged day may be incomplete, so its rows are dropped and every
+    row from that day through the end of the slice is reloaded; an empty stage
+    reloads the whole slice. Rows before the stop are kept once and none is
+    doubled. The commit that follows must still use the original slice range
+    (``slice_from``..``slice_to``), not the resumed one, or the rows staged
+    before the stop would never be committed.
+    """
+    last = staged.agg(F.max("Date").alias("m")).first()["m"]
+    restart = last if last is not None else slice_from
+    kept = staged.where(F.col("Date") < F.lit(restart))
+    fresh = reloaded.where(F.col("Date").between(F.lit(restart), F.lit(slice_to)))
+    return kept.unionByName(fresh.select(*kept.columns))
+
+
 def run_daily_load(
     spark: SparkSession,
     store_path: str,
