@@ -43,13 +43,31 @@ def label_table(leaf: DataFrame, col: str, key: str) -> DataFrame:
     return leaf.groupBy(fold(col).alias(key)).agg(F.min(col).alias(col))
 
 
+def source_labels(source: DataFrame, col: str) -> DataFrame:
+    """Label table (``_key``, col) from a small source table of the column's values."""
+    return source.groupBy(fold(col).alias("_key")).agg(F.min(col).alias(col))
+
+
+def _labels_for(leaf: DataFrame, labels: dict | None, col: str, key: str) -> DataFrame:
+    if labels and col in labels:
+        return labels[col].withColumnRenamed("_key", key)
+    return label_table(leaf, col, key)
+
+
 def rollup_leaf(
-    leaf: DataFrame, levels: list[str], text_levels: set[str] | None = None, measures=MEASURES
+    leaf: DataFrame,
+    levels: list[str],
+    text_levels: set[str] | None = None,
+    measures=MEASURES,
+    labels: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Rollup of leaf rows (from ``record_leaf`` or an equivalent pre-aggregate).
 
     ``levels`` are label columns from the top of the hierarchy down;
     ``text_levels`` (default: all string-typed levels) group by fold.
+    ``labels`` may give, per text level, a small table (``_key``, label) of
+    smallest spellings; without one the spellings are taken from the leaf
+    itself, which re-reads it.
     """
     types = dict(leaf.dtypes)
     if text_levels is None:
@@ -59,13 +77,15 @@ def rollup_leaf(
     rolled = rolled.withColumn("level", (F.lit(len(levels)) - F.bit_count("_gid")).cast("int"))
     for i, c in enumerate(levels):
         if c in text_levels:
-            rolled = rolled.join(label_table(leaf, c, f"_k{i}"), f"_k{i}", "left")
+            rolled = rolled.join(_labels_for(leaf, labels, c, f"_k{i}"), f"_k{i}", "left")
         else:
             rolled = rolled.withColumn(c, F.col(f"_k{i}"))
     return rolled.select("level", *levels, *measures)
 
 
-def grouped_leaf(leaf: DataFrame, groups: list[str], measures=MEASURES) -> DataFrame:
+def grouped_leaf(
+    leaf: DataFrame, groups: list[str], measures=MEASURES, labels: dict[str, DataFrame] | None = None
+) -> DataFrame:
     """One level of a leaf table: group by folded text labels.
 
     Each text label shows the smallest spelling of its folded value over the
@@ -75,13 +95,13 @@ def grouped_leaf(leaf: DataFrame, groups: list[str], measures=MEASURES) -> DataF
     types = dict(leaf.dtypes)
     text = [c for c in groups if types[c] == "string"]
     keys = [(fold(c) if c in text else F.col(c)).alias(f"_k{i}") for i, c in enumerate(groups)]
+    if len(groups) == 1 and text:
+        out = leaf.groupBy(keys[0]).agg(F.min(groups[0]).alias(groups[0]), *merged_measures(INSTANCE, measures))
+        return out.select(*groups, *measures)
     out = leaf.groupBy(*keys).agg(*merged_measures(INSTANCE, measures))
     for i, c in enumerate(groups):
         if c in text:
-            if len(groups) == 1:
-                out = leaf.groupBy(keys[0]).agg(F.min(c).alias(c), *merged_measures(INSTANCE, measures))
-            else:
-                out = out.join(label_table(leaf, c, f"_k{i}"), f"_k{i}", "left")
+            out = out.join(_labels_for(leaf, labels, c, f"_k{i}"), f"_k{i}", "left")
         else:
             out = out.withColumn(c, F.col(f"_k{i}"))
     return out.select(*groups, *measures)

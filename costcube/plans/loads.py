@@ -24,6 +24,11 @@ from costcube.schema import PROFILED_TEXT_FIELDS, STORE_COLUMNS
 log = logging.getLogger(__name__)
 
 
+def utc_date(ts) -> "F.Column":
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(ts)) / 86400).cast("int"))
+
+
 def assign_record_ids(valid_rows: DataFrame) -> DataFrame:
     """A reproducible, unique GUID per staged line; identical lines stay separate charges."""
     return valid_rows.select("export_id", "line_no", record_key("export_id", "line_no").alias("RecordId"))
@@ -88,7 +93,7 @@ def late_arrivals_by_date(exports: DataFrame, valid_rows: DataFrame) -> DataFram
     return joined.select(
         "Date",
         "export_id",
-        F.datediff(F.to_date("landed_at"), F.col("Date")).cast("int").alias("days_after"),
+        F.datediff(utc_date("landed_at"), F.col("Date")).cast("int").alias("days_after"),
         F.coalesce("valid_rows", F.lit(0)).cast("bigint").alias("valid_rows"),
         "cost",
     )

@@ -18,7 +18,7 @@ from costcube.functions.calendar import calendar_columns, year_month
 from costcube.functions.keys import fold, meter_key, resource_name, tag_key
 from costcube.functions.measures import MEASURES, measure_columns
 from costcube.operators import dimensions as dims
-from costcube.operators.rollup import INSTANCE, grouped_leaf, label_table, record_leaf, rollup_leaf
+from costcube.operators.rollup import INSTANCE, grouped_leaf, label_table, record_leaf, rollup_leaf, source_labels
 from costcube.operators.tagging import (
     record_groups,
     records_with_tags,
@@ -90,59 +90,89 @@ def resource_count_by_month(records: DataFrame) -> DataFrame:
 
 def cost_by_meter_category_month(records: DataFrame) -> DataFrame:
     leaf = record_leaf(records, ["MeterCategory"], ["Date"]).withColumn("YearMonth", year_month("Date"))
-    return grouped_leaf(leaf, ["MeterCategory", "YearMonth"])
+    labels = {"MeterCategory": source_labels(records, "MeterCategory")}
+    return grouped_leaf(leaf, ["MeterCategory", "YearMonth"], labels=labels)
 
 
 # ----------------------------------------------------------------- organisation
 
 
-def org_leaf(records: DataFrame, with_date: bool = False) -> DataFrame:
+class OrgNames:
+    """The small per-id tables that label organisation paths, built once per job.
+
+    The same DataFrames feed the leaf joins and the label tables, so Spark
+    computes each of them once and reuses its exchange.
+    """
+
+    def __init__(self, records: DataFrame):
+        self.departments = dims.latest_department_names(records)
+        self.accounts = dims.latest_account_names(records)
+        self.subscriptions = dims.latest_subscription_names(records).withColumn(
+            "SubscriptionNameId", F.concat(F.col("SubscriptionName"), F.lit(" ("), F.col("SubscriptionGuid"), F.lit(")"))
+        )
+        self.groups = records.groupBy(
+            "DepartmentId", "AccountId", "SubscriptionGuid", fold("ResourceGroup").alias("_rg")
+        ).agg(F.min("ResourceGroup").alias("ResourceGroup"))
+
+    def labels(self) -> dict[str, DataFrame]:
+        return {
+            "DepartmentName": source_labels(self.departments, "DepartmentName"),
+            "AccountName": source_labels(self.accounts, "AccountName"),
+            "SubscriptionName": source_labels(self.subscriptions, "SubscriptionName"),
+            "SubscriptionNameId": source_labels(self.subscriptions, "SubscriptionNameId"),
+            "ResourceGroup": source_labels(self.groups, "ResourceGroup"),
+        }
+
+
+def org_leaf(records: DataFrame, with_date: bool = False, names: OrgNames | None = None) -> DataFrame:
     """Fact reduced to (org path, folded instance[, Date]) with latest names attached.
 
     The fact is aggregated first; the latest-name tables (one row per id) and
     the canonical group spellings (one row per path) then join the reduced
     rows, so no join ever reads raw facts.
     """
+    names = names or OrgNames(records)
     plain = ["DepartmentId", "AccountId", "SubscriptionGuid"] + (["Date"] if with_date else [])
     reduced = records.groupBy(*plain, fold("ResourceGroup").alias("_rg"), fold("InstanceId").alias(INSTANCE)).agg(
         F.sum("Cost").alias("cost"), F.sum("ConsumedQuantity").alias("quantity"), F.count(F.lit(1)).alias("records")
     )
-    groups = records.groupBy("DepartmentId", "AccountId", "SubscriptionGuid", fold("ResourceGroup").alias("_rg")).agg(
-        F.min("ResourceGroup").alias("ResourceGroup")
-    )
     return (
-        reduced.join(groups, ["DepartmentId", "AccountId", "SubscriptionGuid", "_rg"], "left")
-        .join(dims.latest_department_names(records), "DepartmentId", "left")
-        .join(dims.latest_account_names(records), "AccountId", "left")
-        .join(dims.latest_subscription_names(records), "SubscriptionGuid", "left")
-        .withColumn(
-            "SubscriptionNameId", F.concat(F.col("SubscriptionName"), F.lit(" ("), F.col("SubscriptionGuid"), F.lit(")"))
-        )
+        reduced.join(names.groups, ["DepartmentId", "AccountId", "SubscriptionGuid", "_rg"], "left")
+        .join(names.departments, "DepartmentId", "left")
+        .join(names.accounts, "AccountId", "left")
+        .join(names.subscriptions, "SubscriptionGuid", "left")
         .drop("_rg")
     )
 
 
+def _org_rollup(records: DataFrame, levels: list[str]) -> DataFrame:
+    names = OrgNames(records)
+    return rollup_leaf(org_leaf(records, names=names), levels, labels=names.labels())
+
+
 def rollup_org_four_levels(records: DataFrame) -> DataFrame:
-    return rollup_leaf(org_leaf(records), ["DepartmentName", "AccountName", "SubscriptionName", "ResourceGroup"])
+    return _org_rollup(records, ["DepartmentName", "AccountName", "SubscriptionName", "ResourceGroup"])
 
 
 def rollup_department_account_subscription(records: DataFrame) -> DataFrame:
-    return rollup_leaf(org_leaf(records), ["DepartmentName", "AccountName", "SubscriptionName"])
+    return _org_rollup(records, ["DepartmentName", "AccountName", "SubscriptionName"])
 
 
 def rollup_subscription_resource_group(records: DataFrame) -> DataFrame:
-    return rollup_leaf(org_leaf(records), ["SubscriptionNameId", "ResourceGroup"])
+    return _org_rollup(records, ["SubscriptionNameId", "ResourceGroup"])
 
 
 def cost_by_department_account_month(records: DataFrame) -> DataFrame:
-    leaf = org_leaf(records, with_date=True).withColumn("YearMonth", year_month("Date"))
-    return grouped_leaf(leaf, ["DepartmentName", "AccountName", "YearMonth"])
+    names = OrgNames(records)
+    leaf = org_leaf(records, with_date=True, names=names).withColumn("YearMonth", year_month("Date"))
+    return grouped_leaf(leaf, ["DepartmentName", "AccountName", "YearMonth"], labels=names.labels())
 
 
 def formatted_cost_report(records: DataFrame) -> DataFrame:
     """Department-by-month measures, rounded once after summing (2 decimals, half away from zero)."""
-    leaf = org_leaf(records, with_date=True).withColumn("YearMonth", year_month("Date"))
-    report = grouped_leaf(leaf, ["DepartmentName", "YearMonth"])
+    names = OrgNames(records)
+    leaf = org_leaf(records, with_date=True, names=names).withColumn("YearMonth", year_month("Date"))
+    report = grouped_leaf(leaf, ["DepartmentName", "YearMonth"], labels=names.labels())
     return report.select(
         "DepartmentName",
         "YearMonth",
@@ -173,7 +203,9 @@ def rollup_meter_hierarchy(records: DataFrame) -> DataFrame:
     leaf = record_leaf(records, ["MeterCategory", "MeterSubCategory", "MeterName"]).withColumnRenamed(
         "MeterSubCategory", "MeterSubcategory"
     )
-    return rollup_leaf(leaf, ["MeterCategory", "MeterSubcategory", "MeterName"])
+    meters = records.select("MeterCategory", F.col("MeterSubCategory").alias("MeterSubcategory"), "MeterName")
+    labels = {c: source_labels(meters, c) for c in ["MeterCategory", "MeterSubcategory", "MeterName"]}
+    return rollup_leaf(leaf, ["MeterCategory", "MeterSubcategory", "MeterName"], labels=labels)
 
 
 def _date_leaf(records: DataFrame) -> DataFrame:
@@ -182,16 +214,19 @@ def _date_leaf(records: DataFrame) -> DataFrame:
     return leaf.withColumns({k: cal[k] for k in ("Year", "QuarterName", "MonthName", "WeekName")})
 
 
+# Calendar labels are generated with one spelling each, so they group as plain values.
+
+
 def rollup_year_month_date(records: DataFrame) -> DataFrame:
-    return rollup_leaf(_date_leaf(records), ["Year", "MonthName", "Date"])
+    return rollup_leaf(_date_leaf(records), ["Year", "MonthName", "Date"], text_levels=set())
 
 
 def rollup_year_quarter_month_date(records: DataFrame) -> DataFrame:
-    return rollup_leaf(_date_leaf(records), ["Year", "QuarterName", "MonthName", "Date"])
+    return rollup_leaf(_date_leaf(records), ["Year", "QuarterName", "MonthName", "Date"], text_levels=set())
 
 
 def rollup_year_week_date(records: DataFrame) -> DataFrame:
-    return rollup_leaf(_date_leaf(records), ["Year", "WeekName", "Date"])
+    return rollup_leaf(_date_leaf(records), ["Year", "WeekName", "Date"], text_levels=set())
 
 
 def reused_meter_ids(records: DataFrame) -> DataFrame:
@@ -367,7 +402,9 @@ def measures_by_tag_value(records: DataFrame, tags: DataFrame) -> DataFrame:
 def rollup_tag_name_value(records: DataFrame, tags: DataFrame) -> DataFrame:
     """Tag name and value subtotals; the total row comes from the fact, untagged cost included."""
     leaf = tag_group_leaf(records, tags, {"TagName": "TagName", "TagValue": "TagValue"})
-    by_tag = rollup_leaf(leaf, ["TagName", "TagValue"]).where("level > 0")
+    visible = dims.visible_tags(tags)
+    labels = {c: source_labels(visible, c) for c in ["TagName", "TagValue"]}
+    by_tag = rollup_leaf(leaf, ["TagName", "TagValue"], labels=labels).where("level > 0")
     total = records.agg(*measure_columns()).select(
         F.lit(0).alias("level"), F.lit(None).cast("string").alias("TagName"), F.lit(None).cast("string").alias("TagValue"), *MEASURES
     )
@@ -442,7 +479,10 @@ def tagged_department_month_rollup(records: DataFrame, tags: DataFrame, name: st
     leaf = tagged.groupBy("DepartmentId", "Date", fold("InstanceId").alias(INSTANCE)).agg(
         F.sum("Cost").alias("cost"), F.sum("ConsumedQuantity").alias("quantity"), F.count(F.lit(1)).alias("records")
     )
-    leaf = leaf.join(dims.latest_department_names(records), "DepartmentId", "left")
+    departments = dims.latest_department_names(records)
+    leaf = leaf.join(departments, "DepartmentId", "left")
     cal = calendar_columns("Date")
     leaf = leaf.withColumns({"Year": cal["Year"], "MonthName": cal["MonthName"]})
-    return rollup_leaf(leaf, ["DepartmentName", "Year", "MonthName"], measures=["cost", "records", "instances"])
+    return rollup_leaf(
+        leaf, ["DepartmentName", "Year", "MonthName"], text_levels={"DepartmentName"}, measures=["cost", "records", "instances"]
+    )
