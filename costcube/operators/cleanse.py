@@ -48,6 +48,11 @@ class RejectedRowsError(RuntimeError):
     """Raised when a load finds invalid export rows and quarantine is not allowed."""
 
 
+def filter_date_range(rows: DataFrame, date_from, date_to) -> DataFrame:
+    """Rows dated in the inclusive range; applied before any repair so Parquet can prune."""
+    return rows.where(F.col("Date").between(F.lit(date_from), F.lit(date_to)))
+
+
 def repair_export_rows(rows: DataFrame) -> DataFrame:
     """Apply the field repairs; other columns pass through unchanged."""
     repaired = {c: F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS}

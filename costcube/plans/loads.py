@@ -183,7 +183,8 @@ def run_daily_load(
     stage = valid.join(
         F.broadcast(counted.where("row_count > 0").select("export_id", "slice_from", "slice_to")), "export_id"
     ).where(F.col("Date").between(F.col("slice_from"), F.col("slice_to")))
-    stage.drop("slice_from", "slice_to").write.mode("overwrite").partitionBy("export_id").parquet(f"{work_path}/stage")
+    staged_rows = store.stage_usage(stage.drop("slice_from", "slice_to"), f"{work_path}/stage")
+    log.info("staged %d rows", staged_rows)
     staged = spark.read.parquet(f"{work_path}/stage")
     slice_report = counted.select("export_id", "slice_from", "slice_to", "row_count").orderBy("landed_at", "export_id", "slice_from")
     sources = store.date_sources(store.rows_per_slice(slices, staged))
@@ -197,6 +198,7 @@ def run_daily_load(
     compaction = store.compact_store(spark, store_path, f"{work_path}/compaction")
     return {
         "window": (date_from, date_to),
+        "staged_rows": staged_rows,
         "slices": slice_report,
         "months": months,
         "mismatches": mismatches,
