@@ -109,6 +109,10 @@ def rollup_year_week_date(spark, folder):
     return reports.rollup_year_week_date(_records(spark, folder))
 
 
+def subscription_cost_month_over_month(spark, folder):
+    return reports.subscription_cost_month_over_month(_records(spark, folder))
+
+
 def subscription_name_history(spark, folder):
     return reports.subscription_name_history(_records(spark, folder))
 

@@ -183,6 +183,33 @@ def formatted_cost_report(records: DataFrame) -> DataFrame:
     )
 
 
+def subscription_cost_month_over_month(records: DataFrame) -> DataFrame:
+    """Per subscription and calendar month: cost, the previous calendar month's cost and the change.
+
+    A month without records has no row; its successor shows a null previous
+    cost. The fact is aggregated to (subscription, month) first, and the
+    comparison is an equi-join of that small table with itself shifted by
+    one month.
+    """
+    monthly = records.groupBy("SubscriptionGuid", F.trunc("Date", "month").alias("_month")).agg(
+        F.sum("Cost").alias("cost"), F.count(F.lit(1)).alias("records")
+    )
+    previous = monthly.select(
+        "SubscriptionGuid", F.add_months("_month", 1).alias("_month"), F.col("cost").alias("previous_cost")
+    )
+    joined = monthly.join(previous, ["SubscriptionGuid", "_month"], "left")
+    names = dims.latest_subscription_names(records)
+    return joined.join(names, "SubscriptionGuid", "left").select(
+        "SubscriptionGuid",
+        "SubscriptionName",
+        year_month("_month").alias("YearMonth"),
+        "cost",
+        "previous_cost",
+        (F.col("cost") - F.col("previous_cost")).cast("decimal(38,22)").alias("change"),
+        "records",
+    )
+
+
 def subscription_name_history(records: DataFrame) -> DataFrame:
     return dims.name_history(records, "SubscriptionGuid", "SubscriptionName")
 
