@@ -88,7 +88,7 @@ def _reason_codes() -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def judge_export_rows(rows: DataFrame) -> DataFrame:
+def check_export_rows(rows: DataFrame) -> DataFrame:
     """Repair rows and add ``reasons``; fields take store types, Tags becomes pairs.
 
     Key columns (anything that is not a feed field, such as export_id and
@@ -97,22 +97,22 @@ def judge_export_rows(rows: DataFrame) -> DataFrame:
     prepare_for_validation(rows.sparkSession)
     keys = [c for c in rows.columns if c not in ALL_FEED_FIELDS]
     parsed = with_parsed_tags(repair_export_rows(rows), "Tags")
-    judged = parsed.withColumn(REASONS, _reason_codes())
+    checked = parsed.withColumn(REASONS, _reason_codes())
     typed = [F.col(c).try_cast(store_type(c)).alias(c) for c in FEED_FIELDS]
-    return judged.select(*keys, *typed, F.col("_tag_pairs").alias("Tags"), REASONS)
+    return checked.select(*keys, *typed, F.col("_tag_pairs").alias("Tags"), REASONS)
 
 
 def validate_export_rows(rows: DataFrame) -> DataFrame:
     """Rows passing every rule, repaired and typed, repeated lines included."""
-    judged = judge_export_rows(rows)
-    return judged.where(F.size(REASONS) == 0).drop(REASONS)
+    checked = check_export_rows(rows)
+    return checked.where(F.size(REASONS) == 0).drop(REASONS)
 
 
 def quarantine_export_rows(rows: DataFrame) -> DataFrame:
     """Rows breaking at least one rule: their keys and reason codes."""
-    judged = judge_export_rows(rows)
+    checked = check_export_rows(rows)
     keys = [c for c in rows.columns if c not in ALL_FEED_FIELDS]
-    return judged.where(F.size(REASONS) > 0).select(*keys, REASONS)
+    return checked.where(F.size(REASONS) > 0).select(*keys, REASONS)
 
 
 def split_export_rows(
@@ -125,8 +125,8 @@ def split_export_rows(
     ``quarantine_path`` (with their reasons) and the load goes on with the
     valid rows.
     """
-    judged = judge_export_rows(rows)
-    rejects = judged.where(F.size(REASONS) > 0)
+    checked = check_export_rows(rows)
+    rejects = checked.where(F.size(REASONS) > 0)
     keys = [c for c in rows.columns if c not in ALL_FEED_FIELDS]
     if quarantine_path is not None:
         rejects.select(*keys, REASONS).write.mode("overwrite").parquet(quarantine_path)
@@ -137,7 +137,7 @@ def split_export_rows(
         raise RejectedRowsError(f"{n_rejects} export row(s) failed validation")
     if n_rejects:
         log.warning("quarantined %d export row(s) at %s", n_rejects, quarantine_path)
-    return judged.where(F.size(REASONS) == 0).drop(REASONS)
+    return checked.where(F.size(REASONS) == 0).drop(REASONS)
 
 
 def explode_tags(rows: DataFrame, keys: list[str]) -> DataFrame:
