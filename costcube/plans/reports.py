@@ -19,6 +19,7 @@ from costcube.functions.keys import fold, meter_key, resource_name, tag_key
 from costcube.functions.measures import MEASURES, measure_columns
 from costcube.operators import dimensions as dims
 from costcube.operators.rollup import INSTANCE, grouped_leaf, label_table, record_leaf, rollup_leaf, source_labels
+from costcube.session import checkpoint_root
 from costcube.operators.tagging import (
     record_groups,
     records_with_tags,
@@ -97,22 +98,52 @@ def cost_by_meter_category_month(records: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- organisation
 
 
+def _latest_from_history(history: DataFrame, id_col: str, folded: str, name_col: str) -> DataFrame:
+    """Latest name per id from pre-aggregated (id, folded name, last date, spelling) rows."""
+    per_name = history.groupBy(id_col, F.col(folded).alias("_folded")).agg(
+        F.max("_last").alias("_last"), F.min(name_col).alias("_spelling")
+    )
+    best = per_name.groupBy(id_col).agg(
+        F.min(F.struct((-F.unix_date("_last")).alias("_age"), "_folded", "_spelling")).alias("_best")
+    )
+    return best.select(id_col, F.col("_best._spelling").alias(name_col))
+
+
 class OrgNames:
     """The small per-id tables that label organisation paths, built once per job.
 
-    The same DataFrames feed the leaf joins and the label tables, so Spark
-    computes each of them once and reuses its exchange.
+    One pass over the records reduces them to their distinct (ids, folded
+    names, folded group) combinations with last dates and spellings; that
+    small history is checkpointed to the shared checkpoint folder, and the
+    latest-name and canonical-group tables are all derived from it, so the
+    fact is read once for the names however many tables use them.
     """
 
     def __init__(self, records: DataFrame):
-        self.departments = dims.latest_department_names(records)
-        self.accounts = dims.latest_account_names(records)
-        self.subscriptions = dims.latest_subscription_names(records).withColumn(
+        checkpoint_root(records.sparkSession)
+        history = records.groupBy(
+            "DepartmentId",
+            fold("DepartmentName").alias("_fd"),
+            "AccountId",
+            fold("AccountName").alias("_fa"),
+            "SubscriptionGuid",
+            fold("SubscriptionName").alias("_fs"),
+            fold("ResourceGroup").alias("_rg"),
+        ).agg(
+            F.max("Date").alias("_last"),
+            F.min("DepartmentName").alias("DepartmentName"),
+            F.min("AccountName").alias("AccountName"),
+            F.min("SubscriptionName").alias("SubscriptionName"),
+            F.min("ResourceGroup").alias("ResourceGroup"),
+        ).checkpoint()
+        self.departments = _latest_from_history(history, "DepartmentId", "_fd", "DepartmentName")
+        self.accounts = _latest_from_history(history, "AccountId", "_fa", "AccountName")
+        self.subscriptions = _latest_from_history(history, "SubscriptionGuid", "_fs", "SubscriptionName").withColumn(
             "SubscriptionNameId", F.concat(F.col("SubscriptionName"), F.lit(" ("), F.col("SubscriptionGuid"), F.lit(")"))
         )
-        self.groups = records.groupBy(
-            "DepartmentId", "AccountId", "SubscriptionGuid", fold("ResourceGroup").alias("_rg")
-        ).agg(F.min("ResourceGroup").alias("ResourceGroup"))
+        self.groups = history.groupBy("DepartmentId", "AccountId", "SubscriptionGuid", "_rg").agg(
+            F.min("ResourceGroup").alias("ResourceGroup")
+        )
 
     def labels(self) -> dict[str, DataFrame]:
         return {
