@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from costcube.functions.calendar import calendar_columns
 from costcube.functions.keys import fold, meter_key, resource_group_key, subscription_label, tag_key
 from costcube.functions.tags import is_visible_tag
+from costcube.session import checkpoint_root
 
 
 def latest_names(records: DataFrame, id_col: str, name_col: str) -> DataFrame:
@@ -85,18 +86,86 @@ def canonical_resource_groups(records: DataFrame) -> DataFrame:
     )
 
 
-def org_dimension(records: DataFrame) -> DataFrame:
+def _latest_from_history(history: DataFrame, id_col: str, folded: str, name_col: str) -> DataFrame:
+    """Latest name per id from pre-aggregated (id, folded name, last date, spelling) rows."""
+    per_name = history.groupBy(id_col, F.col(folded).alias("_folded")).agg(
+        F.max("_last").alias("_last"), F.min(name_col).alias("_spelling")
+    )
+    best = per_name.groupBy(id_col).agg(
+        F.min(F.struct((-F.unix_date("_last")).alias("_age"), "_folded", "_spelling")).alias("_best")
+    )
+    return best.select(id_col, F.col("_best._spelling").alias(name_col))
+
+
+class OrgNames:
+    """The small per-id tables that label organisation paths, built once per job.
+
+    One pass over the records reduces them to their distinct (ids, folded
+    names, folded group) combinations with last dates and spellings; that
+    small history is checkpointed to the shared checkpoint folder, and the
+    latest-name and canonical-group tables are all derived from it, so the
+    fact is read once for the names however many tables use them.
+    """
+
+    def __init__(self, records: DataFrame):
+        checkpoint_root(records.sparkSession)
+        history = records.groupBy(
+            "DepartmentId",
+            fold("DepartmentName").alias("_fd"),
+            "AccountId",
+            fold("AccountName").alias("_fa"),
+            "SubscriptionGuid",
+            fold("SubscriptionName").alias("_fs"),
+            fold("ResourceGroup").alias("_rg"),
+        ).agg(
+            F.max("Date").alias("_last"),
+            F.min("DepartmentName").alias("DepartmentName"),
+            F.min("AccountName").alias("AccountName"),
+            F.min("SubscriptionName").alias("SubscriptionName"),
+            F.min("ResourceGroup").alias("ResourceGroup"),
+        ).checkpoint()
+        self.departments = _latest_from_history(history, "DepartmentId", "_fd", "DepartmentName")
+        self.accounts = _latest_from_history(history, "AccountId", "_fa", "AccountName")
+        self.subscriptions = _latest_from_history(history, "SubscriptionGuid", "_fs", "SubscriptionName").withColumn(
+            "SubscriptionNameId", F.concat(F.col("SubscriptionName"), F.lit(" ("), F.col("SubscriptionGuid"), F.lit(")"))
+        )
+        self.groups = history.groupBy("DepartmentId", "AccountId", "SubscriptionGuid", "_rg").agg(
+            F.min("ResourceGroup").alias("ResourceGroup")
+        )
+
+    def labels(self) -> dict[str, DataFrame]:
+        return {
+            "DepartmentName": _labels(self.departments, "DepartmentName"),
+            "AccountName": _labels(self.accounts, "AccountName"),
+            "SubscriptionName": _labels(self.subscriptions, "SubscriptionName"),
+            "SubscriptionNameId": _labels(self.subscriptions, "SubscriptionNameId"),
+            "ResourceGroup": _labels(self.groups, "ResourceGroup"),
+        }
+
+
+def _labels(source: DataFrame, col: str) -> DataFrame:
+    return source.groupBy(fold(col).alias("_key")).agg(F.min(col).alias(col))
+
+
+def org_dimension(records: DataFrame, names: "OrgNames | None" = None) -> DataFrame:
     """Department-account-subscription-group paths under the latest names.
 
     A subscription that moved account keeps a path under each account. The
     three name tables hold one row per id and join to the (much smaller)
     distinct paths, never to the fact.
     """
-    paths = canonical_resource_groups(records)
+    names = names or OrgNames(records)
+    paths = names.groups.select(
+        resource_group_key("DepartmentId", "AccountId", "SubscriptionGuid", "ResourceGroup").alias("ResourceGroupId"),
+        "DepartmentId",
+        "AccountId",
+        "SubscriptionGuid",
+        "ResourceGroup",
+    )
     org = (
-        paths.join(latest_department_names(records), "DepartmentId", "left")
-        .join(latest_account_names(records), "AccountId", "left")
-        .join(latest_subscription_names(records), "SubscriptionGuid", "left")
+        paths.join(names.departments, "DepartmentId", "left")
+        .join(names.accounts, "AccountId", "left")
+        .join(names.subscriptions.drop("SubscriptionNameId"), "SubscriptionGuid", "left")
     )
     return org.select(
         "ResourceGroupId",

@@ -19,7 +19,6 @@ from costcube.functions.keys import fold, meter_key, resource_name, tag_key
 from costcube.functions.measures import MEASURES, measure_columns
 from costcube.operators import dimensions as dims
 from costcube.operators.rollup import INSTANCE, grouped_leaf, label_table, record_leaf, rollup_leaf, source_labels
-from costcube.session import checkpoint_root
 from costcube.operators.tagging import (
     record_groups,
     records_with_tags,
@@ -98,71 +97,14 @@ def cost_by_meter_category_month(records: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- organisation
 
 
-def _latest_from_history(history: DataFrame, id_col: str, folded: str, name_col: str) -> DataFrame:
-    """Latest name per id from pre-aggregated (id, folded name, last date, spelling) rows."""
-    per_name = history.groupBy(id_col, F.col(folded).alias("_folded")).agg(
-        F.max("_last").alias("_last"), F.min(name_col).alias("_spelling")
-    )
-    best = per_name.groupBy(id_col).agg(
-        F.min(F.struct((-F.unix_date("_last")).alias("_age"), "_folded", "_spelling")).alias("_best")
-    )
-    return best.select(id_col, F.col("_best._spelling").alias(name_col))
-
-
-class OrgNames:
-    """The small per-id tables that label organisation paths, built once per job.
-
-    One pass over the records reduces them to their distinct (ids, folded
-    names, folded group) combinations with last dates and spellings; that
-    small history is checkpointed to the shared checkpoint folder, and the
-    latest-name and canonical-group tables are all derived from it, so the
-    fact is read once for the names however many tables use them.
-    """
-
-    def __init__(self, records: DataFrame):
-        checkpoint_root(records.sparkSession)
-        history = records.groupBy(
-            "DepartmentId",
-            fold("DepartmentName").alias("_fd"),
-            "AccountId",
-            fold("AccountName").alias("_fa"),
-            "SubscriptionGuid",
-            fold("SubscriptionName").alias("_fs"),
-            fold("ResourceGroup").alias("_rg"),
-        ).agg(
-            F.max("Date").alias("_last"),
-            F.min("DepartmentName").alias("DepartmentName"),
-            F.min("AccountName").alias("AccountName"),
-            F.min("SubscriptionName").alias("SubscriptionName"),
-            F.min("ResourceGroup").alias("ResourceGroup"),
-        ).checkpoint()
-        self.departments = _latest_from_history(history, "DepartmentId", "_fd", "DepartmentName")
-        self.accounts = _latest_from_history(history, "AccountId", "_fa", "AccountName")
-        self.subscriptions = _latest_from_history(history, "SubscriptionGuid", "_fs", "SubscriptionName").withColumn(
-            "SubscriptionNameId", F.concat(F.col("SubscriptionName"), F.lit(" ("), F.col("SubscriptionGuid"), F.lit(")"))
-        )
-        self.groups = history.groupBy("DepartmentId", "AccountId", "SubscriptionGuid", "_rg").agg(
-            F.min("ResourceGroup").alias("ResourceGroup")
-        )
-
-    def labels(self) -> dict[str, DataFrame]:
-        return {
-            "DepartmentName": source_labels(self.departments, "DepartmentName"),
-            "AccountName": source_labels(self.accounts, "AccountName"),
-            "SubscriptionName": source_labels(self.subscriptions, "SubscriptionName"),
-            "SubscriptionNameId": source_labels(self.subscriptions, "SubscriptionNameId"),
-            "ResourceGroup": source_labels(self.groups, "ResourceGroup"),
-        }
-
-
-def org_leaf(records: DataFrame, with_date: bool = False, names: OrgNames | None = None) -> DataFrame:
+def org_leaf(records: DataFrame, with_date: bool = False, names: dims.OrgNames | None = None) -> DataFrame:
     """Fact reduced to (org path, folded instance[, Date]) with latest names attached.
 
     The fact is aggregated first; the latest-name tables (one row per id) and
     the canonical group spellings (one row per path) then join the reduced
     rows, so no join ever reads raw facts.
     """
-    names = names or OrgNames(records)
+    names = names or dims.OrgNames(records)
     plain = ["DepartmentId", "AccountId", "SubscriptionGuid"] + (["Date"] if with_date else [])
     reduced = records.groupBy(*plain, fold("ResourceGroup").alias("_rg"), fold("InstanceId").alias(INSTANCE)).agg(
         F.sum("Cost").alias("cost"), F.sum("ConsumedQuantity").alias("quantity"), F.count(F.lit(1)).alias("records")
@@ -177,7 +119,7 @@ def org_leaf(records: DataFrame, with_date: bool = False, names: OrgNames | None
 
 
 def _org_rollup(records: DataFrame, levels: list[str]) -> DataFrame:
-    names = OrgNames(records)
+    names = dims.OrgNames(records)
     return rollup_leaf(org_leaf(records, names=names), levels, labels=names.labels())
 
 
@@ -194,14 +136,14 @@ def rollup_subscription_resource_group(records: DataFrame) -> DataFrame:
 
 
 def cost_by_department_account_month(records: DataFrame) -> DataFrame:
-    names = OrgNames(records)
+    names = dims.OrgNames(records)
     leaf = org_leaf(records, with_date=True, names=names).withColumn("YearMonth", year_month("Date"))
     return grouped_leaf(leaf, ["DepartmentName", "AccountName", "YearMonth"], labels=names.labels())
 
 
 def formatted_cost_report(records: DataFrame) -> DataFrame:
     """Department-by-month measures, rounded once after summing (2 decimals, half away from zero)."""
-    names = OrgNames(records)
+    names = dims.OrgNames(records)
     leaf = org_leaf(records, with_date=True, names=names).withColumn("YearMonth", year_month("Date"))
     report = grouped_leaf(leaf, ["DepartmentName", "YearMonth"], labels=names.labels())
     return report.select(
