@@ -119,3 +119,15 @@ def test_month_overwrite_leaves_other_months(spark, tmp_path):
     months = store.overwrite_months(replacement, path, str(tmp_path / "staging"))
     assert months == ["2026-03"]
     assert sorted(r["RecordId"] for r in store.read_store(spark, path).collect()) == ["a", "c"]
+
+
+def test_compaction_rebuilds_fragmented_months_and_keeps_rows(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = records_df(spark, [record(RecordId=f"r{i}", Date=D(2026, 3 + i % 2, 1 + i % 28), Cost=i) for i in range(200)])
+    rows.repartition(20).withColumn(store.MONTH, store.month_of("Date")).write.partitionBy(store.MONTH).parquet(path)
+    before = bag(store.read_store(spark, path))
+    report = {r["Month"]: r for r in store.compact_store(spark, path, str(tmp_path / "staging"), target_file_bytes=1 << 20).collect()}
+    assert set(report) == {"2026-03", "2026-04"}
+    for r in report.values():
+        assert r["files"] == 20 and r["action"] == "rebuild" and r["files_after"] == r["ideal_files"] == 1
+    assert bag(store.read_store(spark, path)) == before
