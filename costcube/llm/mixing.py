@@ -109,10 +109,11 @@ def mixed_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
 
     A document comes once for each time it is taken whole. Of one that is taken in
     part, a further row holds the words taken, with single blanks between them and
-    ``n_chars`` to match. Documents of which the mix takes nothing are left out.
+    ``n_chars`` to match. Documents of which the mix takes nothing are left out. Rows
+    with the same ``doc_id`` are all taken as often as one of them.
     """
     inner = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    plan = mix(documents, seed).select(F.col("doc_id").alias("id"), "size", "taken", "skipped").where("taken > 0")
+    plan = mix(documents, seed).select(F.col("doc_id").alias("id"), "size", "taken", "skipped").where("taken > 0").dropDuplicates(["id"])
     copies = F.expr("transform(sequence(1L, (taken + size - 1) div size), i -> least(size, taken - (i - 1) * size))")
     words = F.filter(F.split(F.col("row.text"), WHITE), lambda w: w != "")
     turned = F.concat(F.slice(words, F.col("skipped").cast("int") + 1, F.col("size").cast("int")), F.slice(words, F.lit(1), F.col("skipped").cast("int")))

@@ -177,7 +177,7 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
     0.8 or more; the class is named after its smallest id. ``copy_of`` is the smallest id with
     exactly the same text, ``n_links`` the number of verified links between that text
     and others. A null text counts as empty, and texts without words only match their
-    exact copies. Rows with the same id count as copies of each other.
+    exact copies. Every id has one row.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     described = kept(docs.mapInPandas(_describe, "doc_id long, copy binary, bands array<bigint>"))
@@ -196,9 +196,12 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The documents with one of each class, that of the smallest id; columns stay those of the input."""
+    """The documents with one of each class, that of the smallest id; columns stay those of the input.
+
+    Of rows with the same ``doc_id``, any one stays.
+    """
     gone = near_duplicate_classes(documents).where("class_id != doc_id").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(*documents.columns)
+    return documents.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(*documents.columns)
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

@@ -182,15 +182,16 @@ def _encode_whole(model: bytes):
 
 
 def _encode_long(texts: DataFrame, model: bytes) -> DataFrame:
-    """As the model's own encoder would, in chunks; ``doc`` tells texts apart, ids may repeat."""
+    """As the model's own encoder would, in chunks; rows that repeat are encoded once."""
     longest = _pieces(model).longest
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    numbered = texts.select(F.struct(F.col("doc_id"), F.sha2("text", 256)).alias("doc"), marked.alias("text"), F.length(marked).alias("n")).dropDuplicates(["doc"])
-    piece = numbered.withColumn("chunk", F.explode(F.expr(f"sequence(0, (n - 1) div {CHUNK})")))
+    numbered = texts.select("doc_id", F.sha2("text", 256).alias("digest"), marked.alias("text"), F.length(marked).alias("n"))
+    copies = numbered.groupBy("doc_id", "digest").agg(F.count("*").cast("int").alias("copies"))
+    piece = numbered.dropDuplicates(["doc_id", "digest"]).withColumn("chunk", F.explode(F.expr(f"sequence(0, (n - 1) div {CHUNK})")))
     chunks = kept(
         piece.select(
-            "doc", "chunk", F.col("text").substr(F.col("chunk") * CHUNK + 1, F.lit(CHUNK + longest)).alias("text"), F.least(F.lit(CHUNK), F.col("n") - F.col("chunk") * CHUNK).alias("size")
-        ).repartition("doc", "chunk")
+            "doc_id", "digest", "chunk", F.col("text").substr(F.col("chunk") * CHUNK + 1, F.lit(CHUNK + longest)).alias("text"), F.least(F.lit(CHUNK), F.col("n") - F.col("chunk") * CHUNK).alias("size")
+        ).repartition("doc_id", "digest", "chunk")
     )
 
     @F.pandas_udf("array<double>")
@@ -209,21 +210,21 @@ def _encode_long(texts: DataFrame, model: bytes) -> DataFrame:
         wanted = [t[a : n + b].replace(SPACE, " ") for t, n, a, b in zip(text, size, entry, exit_, strict=True)]
         return pd.DataFrame({"pieces": ids, "restored": [decode(pieces, own) == text for own, text in zip(ids, wanted, strict=True)]})
 
-    key = [F.col("doc.doc_id").alias("doc_id"), F.col("doc.col2").alias("digest"), "chunk"]
-    matrices = chunks.select(*key, matrix("text", "size").alias("matrix"))
+    matrices = chunks.select("doc_id", "digest", "chunk", matrix("text", "size").alias("matrix"))
     states = matrices.groupBy("doc_id", "digest").applyInPandas(scan, "digest string, doc_id long, chunk int, entry int, exit int")
-    parts = chunks.select(*key, "text", "size").join(states, ["doc_id", "digest", "chunk"]).select("doc_id", "digest", "chunk", traced("text", "size", "entry", "exit").alias("part"))
+    parts = chunks.join(states, ["doc_id", "digest", "chunk"]).select("doc_id", "digest", "chunk", traced("text", "size", "entry", "exit").alias("part"))
     whole = parts.groupBy("doc_id", "digest").agg(F.array_sort(F.collect_list(F.struct("chunk", "part.pieces"))).alias("parts"), F.min("part.restored").alias("restored"))
-    return whole.select("doc_id", F.flatten("parts.pieces").alias("pieces"), "restored").select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
+    flat = whole.join(copies, ["doc_id", "digest"]).select("doc_id", F.flatten("parts.pieces").alias("pieces"), "restored", F.explode(F.sequence(F.lit(1), "copies")))
+    return flat.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "restored")
 
 
 def encode_documents(documents: DataFrame, model_file: str | None = None) -> DataFrame:
     """``doc_id, n_pieces, pieces, restored`` for every document.
 
     ``pieces`` holds the ids, and ``restored`` tells whether they decode to the same text;
-    that fails only for texts that hold the blank's own symbol (U+2581). A null
-    text counts as empty and has no pieces. Long texts that repeat with
-    their id are returned once. ``model_file`` defaults to the vocabulary in the folder that
+    that fails only for texts that hold the blank's own symbol (U+2581). Where two paths
+    score the same, a long text may be cut differently from a short one. A null text
+    counts as empty and has no pieces; every row has a result. ``model_file`` defaults to the vocabulary in the folder that
     ``TOKENIZER_DIR`` names.
     """
     model = load_model(model_file)
