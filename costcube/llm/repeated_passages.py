@@ -148,8 +148,15 @@ def _anchor_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             batch = whole.iloc[start : start + 500]
             found = [anchors(text) for text in batch.text]
             sizes = [len(f[0]) for f in found]
-            columns = {name: np.concatenate([f[i] for f in found]) for i, name in enumerate(("anchor", "place", "first", "count"))}
-            yield pd.DataFrame({"doc_id": np.repeat(batch.doc_id.to_numpy(), sizes), "version": np.repeat(batch.version.to_numpy(), sizes), **columns})
+            hashes, places, firsts, counts = (np.concatenate([f[i] for f in found]) for i in range(4))
+            yield pd.DataFrame(
+                {
+                    "doc_id": np.repeat(batch.doc_id.to_numpy(), sizes),
+                    "version": np.repeat(batch.version.to_numpy(), sizes),
+                    "anchor": hashes,
+                    "place": (places * LENGTH + places - firsts) * LENGTH + counts,
+                }
+            )
 
 
 def _suffixes(batch: pd.DataFrame) -> Iterator[tuple[int, bytes, bytes, tuple[int, int, int]]]:
@@ -159,7 +166,8 @@ def _suffixes(batch: pd.DataFrame) -> Iterator[tuple[int, bytes, bytes, tuple[in
     """
     for doc_id, version, text, found in zip(batch.doc_id, batch.version, batch.text, batch.found, strict=True):
         for a in found:
-            place, first, end = a["place"], a["first"], a["first"] + a["count"]
+            (place, before), count = divmod(a["place"] // LENGTH, LENGTH), a["place"] % LENGTH
+            first, end = place - before, place - before + count
             if a["crowded"]:
                 for i in range(first, end):
                     window = text[i : i + LENGTH]
@@ -189,7 +197,7 @@ def _sorted_runs(tasks: int):
     return runs
 
 
-REPEATED = "doc_id long, version long, start long, end long"
+REPEATED = "doc_id long, version int, start long, end long"
 
 
 def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -211,11 +219,15 @@ def _merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def repeated_parts(texts: DataFrame, most_copies: int = MOST_COPIES) -> DataFrame:
-    """``doc_id, version, start, end`` of byte ranges that consist of repeated windows."""
+    """``doc_id, version, start, end`` of byte ranges that consist of repeated windows.
+
+    ``place`` holds an anchor's place, how far its first window starts before it and
+    their number, in base ``LENGTH``, as there is a row for each anchor of the corpus.
+    """
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = texts.mapInPandas(_anchor_rows, "doc_id long, version long, anchor long, place int, first int, count int")
+    rows = texts.mapInPandas(_anchor_rows, "doc_id long, version int, anchor long, place long")
     repeated = rows.withColumn("copies", F.count("*").over(Window.partitionBy("anchor"))).where("copies > 1")
-    found = F.struct("anchor", "place", "first", "count", (F.col("copies") > most_copies).alias("crowded"))
+    found = F.struct("anchor", "place", (F.col("copies") > most_copies).alias("crowded"))
     by_text = repeated.groupBy("doc_id", "version").agg(F.collect_set(found).alias("found"))
     runs = texts.join(by_text, ["doc_id", "version"]).select("doc_id", "version", "text", "found").mapInPandas(_sorted_runs(tasks), "task int, run binary")
     return runs.repartitionById(tasks, F.col("task")).mapInPandas(_merged, REPEATED)
@@ -243,10 +255,12 @@ def remove_repeats(documents: DataFrame, most_copies: int = MOST_COPIES) -> Data
     Returns ``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept``, the last in bytes as a
     cut may split a character. Strings are judged on the input: all copies go, overlaps in
     one document count, and none reaches over the end of a document. A null text counts as
-    empty. A row that repeats another loses all that is long enough.
+    empty and a null id as -1. A row that repeats another loses all that is long enough.
     """
     text = whole_text()
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version"), text.cast("binary").alias("text"))
+    # Without nulls in the keys, both joins need the same rows, and texts are shuffled once for the two.
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id")
+    texts = documents.select(doc_id, F.hash(text).alias("version"), text.cast("binary").alias("text"))
     parts = repeated_parts(texts, most_copies).groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("parts"))
     cut = texts.join(parts, ["doc_id", "version"], "left").select("doc_id", "text", "parts")
     return cut.mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
