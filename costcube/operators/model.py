@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costcube.functions.keys import _GUID_LAYOUT, _GUID_PATTERN, fold
-from costcube.functions.measures import MEASURES
+from costcube.functions.measures import MEASURES, merged_measures
 from costcube.operators import dimensions as dims
-from costcube.operators.rollup import INSTANCE, grouped_leaf
+from costcube.operators.rollup import INSTANCE, source_labels
 
 TABLES = ["fact", "meters", "dates", "org", "locations", "tags", "bridge"]
 
@@ -62,89 +62,81 @@ def read_model(spark: SparkSession, path: str) -> Model:
     return Model(**{name: spark.read.parquet(f"{path}/{name}") for name in TABLES})
 
 
-# Which model table owns each attribute a query may group or filter by.
-ATTRIBUTES = {
-    "MeterCategory": "meters", "MeterSubcategory": "meters", "MeterName": "meters",
-    "Year": "dates", "MonthName": "dates", "QuarterName": "dates", "WeekName": "dates",
-    "YearQuarter": "dates", "YearMonth": "dates", "YearWeek": "dates", "Weekday": "dates",
-    "DepartmentName": "org", "AccountName": "org", "SubscriptionName": "org",
-    "SubscriptionGuid": "org", "ResourceGroup": "org", "SubscriptionNameId": "org",
-    "DepartmentId": "org", "AccountId": "org",
-    "Location": "locations",
-    "TagName": "tags", "TagValue": "tags",
-    "Date": "fact", "InstanceId": "fact", "Product": "fact", "UnitOfMeasure": "fact",
-}
+# Model table of dimension attributes and the fact column that leads to it.
+DIMENSION_KEYS = {"meters": "NewMeterId", "dates": "Date", "org": "ResourceGroupId"}
 
 
-def _value_filter(column: str, values, text: bool):
-    values = list(values)
-    if text:
-        return fold(column).isin([v.rstrip().lower() for v in values])
-    return F.col(column).isin(values)
+def attributes(model: Model) -> dict[str, str]:
+    """Every column a question may group or filter by, with its model table."""
+    owners = {}
+    for table in ("tags", "org", "dates", "meters", "fact"):
+        owners |= dict.fromkeys(getattr(model, table).columns, table)
+    return owners
+
+
+def _value_filter(df: DataFrame, column: str, values) -> DataFrame:
+    text = dict(df.dtypes)[column] == "string"
+    return df.where(fold(column).isin([fold(F.lit(v)) for v in values]) if text else F.col(column).isin(list(values)))
+
+
+def _selected(model: Model, filters: dict, by=()) -> tuple[DataFrame, DataFrame | None]:
+    """Fact rows with the attributes in use, and the tag rows that meet the tag filters (None without any).
+
+    A record passes the tag filters if one of its tags meets all of them.
+    """
+    owners = attributes(model)
+    names = [*by, *filters]
+    if unknown := [c for c in names if c not in owners]:
+        raise ValueError(f"unknown attributes: {unknown}")
+    fact = model.fact
+    for table, key in DIMENSION_KEYS.items():
+        if columns := sorted({c for c in names if owners[c] == table}):
+            fact = fact.join(getattr(model, table).select(key, *columns), key, "left")
+    for column, values in filters.items():
+        if owners[column] != "tags":
+            fact = _value_filter(fact, column, values)
+    tag_filters = {c: v for c, v in filters.items() if owners[c] == "tags"}
+    tag_names = [c for c in names if owners[c] == "tags"]
+    if not tag_names:
+        return fact, None
+    tags = model.tags
+    for column, values in tag_filters.items():
+        tags = _value_filter(tags, column, values)
+    chosen = model.bridge.select("RecordId", "TagNameValueId").join(tags, "TagNameValueId")
+    return fact.join(chosen.select("RecordId"), "RecordId", "left_semi"), chosen
 
 
 def query(model: Model, measures=MEASURES, by=(), filters: dict | None = None) -> DataFrame:
     """Measures grouped by attributes under filters, joining only what is used.
 
-    ``filters`` maps an attribute to the values it may take. Tag filters
-    select records with at least one matching tag; name and value filters
-    apply to the same tag row.
+    ``filters`` maps an attribute to the values it may take. Tag filters must hold
+    on one tag of a record, and only tags that meet them form tag groups, in each of which a
+    record counts once. Text groups show the smallest spelling of the model's column.
     """
     by = list(by)
-    filters = dict(filters or {})
-    unknown = [c for c in by + list(filters) if c not in ATTRIBUTES]
-    if unknown:
-        raise ValueError(f"unknown attributes: {unknown}")
-    used = {ATTRIBUTES[c] for c in by + list(filters)}
-    fact = model.fact.select(
-        "RecordId", "ResourceGroupId", "NewMeterId", "Date", "Location", "InstanceId",
-        "Product", "UnitOfMeasure", "Cost", "ConsumedQuantity",
-    )
-    if "meters" in used:
-        fact = fact.join(model.meters, "NewMeterId", "left")
-    if "dates" in used:
-        fact = fact.join(model.dates, "Date", "left")
-    if "org" in used:
-        fact = fact.join(model.org, "ResourceGroupId", "left")
-    if "locations" in used:
-        canon = model.locations.select(fold("Location").alias("_loc"), F.col("Location").alias("_canon"))
-        fact = fact.withColumn("_loc", fold("Location")).join(canon, "_loc", "left").drop("Location", "_loc")
-        fact = fact.withColumnRenamed("_canon", "Location")
-    types = dict(fact.dtypes)
-    for column, values in filters.items():
-        if ATTRIBUTES[column] != "tags":
-            fact = fact.where(_value_filter(column, values, types.get(column) == "string"))
-    tag_rows = model.bridge.join(model.tags, "TagNameValueId")
-    tag_filters = {c: v for c, v in filters.items() if ATTRIBUTES[c] == "tags"}
-    if tag_filters:
-        selected = tag_rows
-        for column, values in tag_filters.items():
-            selected = selected.where(_value_filter(column, values, True))
-        fact = fact.join(selected.select("RecordId"), "RecordId", "left_semi")
-    tag_by = [c for c in by if ATTRIBUTES[c] == "tags"]
+    fact, chosen = _selected(model, dict(filters or {}), by)
+    owners = attributes(model)
+    tag_by = [c for c in by if owners[c] == "tags"]
     if tag_by:
-        groups = tag_rows.groupBy("RecordId", *[fold(c).alias(f"_t{i}") for i, c in enumerate(tag_by)]).agg(
-            *[F.min(c).alias(c) for c in tag_by]
-        ).drop(*[f"_t{i}" for i in range(len(tag_by))])
+        groups = chosen.select("RecordId", *[fold(c).alias(c) for c in tag_by]).distinct()
         fact = fact.join(groups, "RecordId")
-    plain_by = [c for c in by if ATTRIBUTES[c] != "tags"]
-    leaf = fact.groupBy(*[(fold(c) if types.get(c) == "string" else F.col(c)).alias(f"_b{i}") for i, c in enumerate(plain_by)], *[fold(c).alias(f"_tb{i}") for i, c in enumerate(tag_by)], fold("InstanceId").alias(INSTANCE)).agg(
-        F.sum("Cost").alias("cost"),
-        F.sum("ConsumedQuantity").alias("quantity"),
-        F.count(F.lit(1)).alias("records"),
-        *[(F.min(c) if types.get(c) == "string" or c in tag_by else F.first(c)).alias(c) for c in by],
+    text = {c for c, kind in fact.select(*by).dtypes if kind == "string"}
+    keys = [f"_k{i}" for i in range(len(by))]
+    leaf = fact.groupBy(*[(fold(c) if c in text else F.col(c)).alias(k) for c, k in zip(by, keys, strict=True)], fold("InstanceId").alias(INSTANCE)).agg(
+        F.sum("Cost").alias("cost"), F.sum("ConsumedQuantity").alias("quantity"), F.count(F.lit(1)).alias("records")
     )
-    if not by:
-        return leaf.agg(
-            F.sum("cost").alias("cost"), F.sum("quantity").alias("quantity"),
-            F.sum("records").cast("bigint").alias("records"), F.count_distinct(INSTANCE).alias("instances"),
-        ).select(*measures)
-    return grouped_leaf(leaf, by, list(measures))
+    out = leaf.groupBy(*keys).agg(*merged_measures(INSTANCE, measures))
+    for c, key in zip(by, keys, strict=True):
+        if c in text:
+            out = out.join(source_labels(getattr(model, owners[c]), c).withColumnRenamed("_key", key), key, "left")
+        else:
+            out = out.withColumnRenamed(key, c)
+    return out.select(*by, *measures)
 
 
 def drill_through(model: Model, filters: dict | None = None) -> DataFrame:
     """Rows behind a cost, quantity or count cell."""
-    rows = _filtered_fact(model, filters)
+    rows, _ = _selected(model, dict(filters or {}))
     return rows.select(
         "RecordId", "Date", "Product", F.col("Cost").alias("ExtendedCost"), "ConsumedQuantity", "UnitOfMeasure", "InstanceId"
     )
@@ -152,29 +144,7 @@ def drill_through(model: Model, filters: dict | None = None) -> DataFrame:
 
 def drill_through_instances(model: Model, filters: dict | None = None) -> DataFrame:
     """Instance ids behind a distinct-count cell: one per record, not de-duplicated."""
-    return _filtered_fact(model, filters).select("InstanceId")
-
-
-def _filtered_fact(model: Model, filters: dict | None) -> DataFrame:
-    filters = dict(filters or {})
-    used = {ATTRIBUTES[c] for c in filters}
-    fact = model.fact
-    if "meters" in used:
-        fact = fact.join(model.meters.select("NewMeterId", "MeterCategory", "MeterSubcategory", "MeterName"), "NewMeterId", "left")
-    if "dates" in used:
-        fact = fact.join(model.dates.drop("Weekday"), "Date", "left")
-    if "org" in used:
-        fact = fact.join(model.org.drop("SubscriptionGuid"), "ResourceGroupId", "left")
-    types = dict(fact.dtypes)
-    for column, values in filters.items():
-        if ATTRIBUTES[column] == "tags":
-            tag_rows = model.bridge.join(model.tags, "TagNameValueId").where(_value_filter(column, values, True))
-            fact = fact.join(tag_rows.select("RecordId"), "RecordId", "left_semi")
-        elif column == "Location":
-            fact = fact.where(_value_filter("Location", values, True))
-        else:
-            fact = fact.where(_value_filter(column, values, types.get(column) == "string"))
-    return fact
+    return _selected(model, dict(filters or {}))[0].select("InstanceId")
 
 
 # ----------------------------------------------------------------- SQL

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from costcube.operators import cleanse, store
 from costcube.operators import dimensions as dims
+from costcube.operators.model import read_model, write_model
 from costcube.operators.model import refresh_model as build_model
 from costcube.operators.model import register_sql as register_views
-from costcube.operators.model import write_model
 from costcube.plans import loads, reports
 from costcube.session import scratch_path
-from costcube.sources.tables import read_export_rows, read_usage_exports, read_usage_records, read_usage_tags
+from costcube.sources.tables import read_export_rows, read_table, read_usage_exports, read_usage_records, read_usage_tags
 
 
 def _records(spark, folder):
@@ -299,10 +299,9 @@ def restate_date_range(
     """Replace the stored records of one inclusive range by one export's staged rows."""
     work, path = _initial_store(spark, folder, "restate")
     staged = _valid(spark, folder).where(F.col("export_id") == export_id)
-    current = store.read_store(spark, path)
-    replaced = store.replace_date_range(current, staged, date_from, date_to)
-    touched = replaced.where(store.month_of("Date").isin(store.months_in_range(date_from, date_to)))
-    store.overwrite_months(touched, path, f"{work}/months")
+    months = store.months_in_range(date_from, date_to)
+    current = store.only_months(store.read_store(spark, path), months)
+    store.overwrite_months(store.replace_date_range(current, staged, date_from, date_to), path, f"{work}/months")
     return store.read_store(spark, path).select(*store.STORE_COLUMNS)
 
 
@@ -352,3 +351,19 @@ def register_sql(spark, folder):
         GROUP BY m.MeterCategory, d.YearMonth
         """
     )
+
+
+def answer_report_questions(spark, folder):
+    """Four report questions answered on the written model."""
+    path = f"{scratch_path(spark, 'questions')}/model"
+    write_model(build_model(_records(spark, folder), _tags(spark, folder)), path)
+    return reports.answer_report_questions(read_model(spark, path))
+
+
+def meter_rate_changes(spark, folder):
+    return reports.meter_rate_changes(_records(spark, folder).unionByName(read_table(spark, folder, "archive_records"), allowMissingColumns=True))
+
+
+def tag_value_history(spark, folder):
+    records = _records(spark, folder).unionByName(read_table(spark, folder, "archive_records"), allowMissingColumns=True)
+    return reports.tag_value_history(records, _tags(spark, folder).unionByName(read_table(spark, folder, "archive_tags")))

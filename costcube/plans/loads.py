@@ -164,9 +164,10 @@ def run_daily_load(
     """The daily incremental load of an existing store.
 
     1. the window comes from the store's last date and ``today``;
-    2. export rows are validated; rejects go to ``work_path/quarantine`` (or fail the load);
-    3. each export's range, clipped to the window, is cut into month slices,
-       which are staged and counted;
+    2. export rows dated inside it are validated once into a stage; rejects go to
+       ``work_path/quarantine`` (or fail the load);
+    3. each export's range, clipped to the window, is cut into month slices, whose
+       staged rows are counted;
     4. the per-date sources restate the store, rewriting only touched months;
     5. read and committed counts are reconciled per slice (mismatches warn);
     6. the seven model tables are rebuilt and the store's compaction is reported.
@@ -174,23 +175,21 @@ def run_daily_load(
     Rerunning on the same inputs gives the same store: new record ids derive
     from export and line, and replacement is by whole slices.
     """
+    store.finish_overwrite(spark, store_path, f"{work_path}/months")
     current = store.read_store(spark, store_path)
     date_from, date_to = store.load_window(current, today, months_back)
     log.info("load window %s .. %s", date_from, date_to)
-    valid = cleanse.split_export_rows(export_rows, f"{work_path}/quarantine", allow_rejects)
-    slices = store.export_slices(exports, date_from, date_to)
-    counted = store.rows_per_slice(slices, valid)
-    stage = valid.join(
-        F.broadcast(counted.where("row_count > 0").select("export_id", "slice_from", "slice_to")), "export_id"
-    ).where(F.col("Date").between(F.col("slice_from"), F.col("slice_to")))
-    staged_rows = store.stage_usage(stage.drop("slice_from", "slice_to"), f"{work_path}/stage")
+    rows = export_rows.where(F.col("Date").between(F.lit(date_from), F.lit(date_to)))
+    valid = cleanse.split_export_rows(rows, f"{work_path}/quarantine", allow_rejects)
+    staged_rows = store.stage_usage(valid, f"{work_path}/stage")
     log.info("staged %d rows", staged_rows)
     staged = spark.read.parquet(f"{work_path}/stage")
+    slices = store.export_slices(exports, date_from, date_to)
+    counted = store.rows_per_slice(slices, staged)
     slice_report = counted.select("export_id", "slice_from", "slice_to", "row_count").orderBy("landed_at", "export_id", "slice_from")
-    sources = store.date_sources(store.rows_per_slice(slices, staged))
-    touched = store.touched_rows(current, staged, sources)
+    touched = store.touched_rows(current, staged, store.date_sources(counted))
     months = store.overwrite_months(touched, store_path, f"{work_path}/months")
-    reconciled = store.reconcile_slices(slices, export_rows, valid)
+    reconciled = store.reconcile_slices(slices, rows, staged)
     mismatches = store.warn_mismatches(reconciled)
     final = store.read_store(spark, store_path)
     model = refresh_model(final.drop(store.MONTH), store.unnest_tags(final))

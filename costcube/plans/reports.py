@@ -10,6 +10,7 @@ latest-name tables, which join to pre-aggregated rows, never to raw facts.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from costcube.functions.calendar import calendar_columns, year_month
 from costcube.functions.keys import fold, meter_key, resource_name, tag_key
 from costcube.functions.measures import MEASURES, measure_columns
 from costcube.operators import dimensions as dims
+from costcube.operators.dimensions import visible_tags
+from costcube.operators.model import Model, query
 from costcube.operators.rollup import INSTANCE, grouped_leaf, label_table, record_leaf, rollup_leaf, source_labels
 from costcube.operators.tagging import (
     record_groups,
@@ -486,3 +489,78 @@ def tagged_department_month_rollup(records: DataFrame, tags: DataFrame, name: st
     return rollup_leaf(
         leaf, ["DepartmentName", "Year", "MonthName"], text_levels={"DepartmentName"}, measures=["cost", "records", "instances"]
     )
+
+
+# The questions a report user starts from: attributes to group by and filters.
+REPORT_QUESTIONS = [
+    (["TagValue", "YearMonth"], {"TagName": ["team", "env"]}),
+    (["DepartmentName", "Weekday"], {"Location": ["northvale", "eastmarch"], "Year": [2026]}),
+    (["MeterCategory", "SubscriptionNameId"], {"TagName": ["env"], "TagValue": ["prod"]}),
+    (["TagName", "UnitOfMeasure"], {"TagValue": ["ops", "prod"], "MeterCategory": ["storage"]}),
+]
+
+
+def answer_report_questions(model: Model, questions=None) -> DataFrame:
+    """Answers to questions with two groups each, numbered from 1, in one table."""
+    answers = [
+        query(model, MEASURES, by, filters).select(
+            F.lit(i).alias("question"), F.col(by[0]).cast("string").alias("label1"), F.col(by[1]).cast("string").alias("label2"), *MEASURES
+        )
+        for i, (by, filters) in enumerate(questions or REPORT_QUESTIONS, 1)
+    ]
+    return reduce(DataFrame.unionByName, answers)
+
+
+def meter_rate_changes(records: DataFrame) -> DataFrame:
+    """Days on which a meter's set of rates differs from that of its previous day of usage.
+
+    Charges are reduced to one row per meter and day before days are compared.
+    """
+    names = {"_c": "MeterCategory", "_s": "MeterSubCategory", "_n": "MeterName"}
+    daily = records.groupBy(*[fold(c).alias(k) for k, c in names.items()], "Date").agg(
+        F.array_sort(F.collect_set("ResourceRate")).alias("rates"), F.sum("Cost").alias("cost"), *[F.min(c).alias(c) for c in names.values()]
+    )
+    meter = Window.partitionBy(*names)
+    before = meter.orderBy("Date")
+    compared = daily.select(
+        meter_key(*names).alias("NewMeterId"),
+        "Date",
+        F.min("MeterCategory").over(meter).alias("MeterCategory"),
+        F.min("MeterSubCategory").over(meter).alias("MeterSubcategory"),
+        F.min("MeterName").over(meter).alias("MeterName"),
+        F.lag("Date").over(before).alias("previous_date"),
+        F.lag("rates").over(before).alias("previous_rates"),
+        "rates",
+        F.lag("cost").over(before).alias("previous_cost"),
+        "cost",
+    )
+    return compared.where("rates != previous_rates")
+
+
+def tag_value_history(records: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per tag name and month, the cost of records whose resource had other values of that tag the month before."""
+    visible = visible_tags(tags)
+    charges = records.select("RecordId", F.trunc("Date", "month").alias("month"), fold("InstanceId").alias("resource"), "Cost")
+    carried = (
+        visible.select("RecordId", fold("TagName").alias("name"), fold("TagValue").alias("value"))
+        .join(charges, "RecordId")
+        .groupBy("RecordId", "name", "month", "resource", "Cost")
+        .agg(F.array_sort(F.collect_set("value")).alias("values"))
+        .groupBy("name", "month", "resource", "values")
+        .agg(F.sum("Cost").alias("cost"))
+    )
+    before = carried.where("resource != ''").groupBy("name", F.add_months("month", 1).alias("month"), "resource").agg(
+        F.array_distinct(F.flatten(F.collect_set("values"))).alias("earlier")
+    )
+    changed = F.col("earlier").isNotNull() & ~F.arrays_overlap("values", "earlier")
+    zero = F.lit(0).cast("decimal(38,22)")
+    monthly = carried.join(before, ["name", "month", "resource"], "left").groupBy("name", "month").agg(
+        F.sum("cost").cast("decimal(38,22)").alias("cost"), F.sum(F.when(changed, F.col("cost")).otherwise(zero)).cast("decimal(38,22)").alias("changed_cost")
+    )
+    return monthly.join(source_labels(visible, "TagName"), F.col("name") == F.col("_key")).select(
+        "TagName",
+        calendar_columns("month")["YearMonth"].alias("YearMonth"),
+        "cost",
+        "changed_cost",
+        F.when(F.col("cost") != 0, F.col("changed_cost").cast("double") / F.col("cost").cast("double")).alias("changed_share"),
+    )

@@ -36,6 +36,7 @@ def apply_exports(
     ids = [r["export_id"] for r in exports.select("export_id").collect()]
     if not ids:
         return []
+    store.finish_overwrite(spark, store_path, f"{work_path}/months")
     rows = export_rows.where(F.col("export_id").isin(ids))
     valid = cleanse.split_export_rows(rows, f"{work_path}/quarantine", allow_rejects=True)
     sources = store.date_sources(store.rows_per_slice(store.export_slices(exports), valid))
