@@ -39,8 +39,8 @@ FEED_FIELDS = sorted(
 )
 ALL_FEED_FIELDS = sorted(FEED_FIELDS + ["Tags"])
 TEXT_FIELDS = sorted(TEXT_WIDTHS)
-# Fields the feed declares as free text (the GUIDs are typed identifiers there).
-PROFILED_TEXT_FIELDS = sorted([c for c in TEXT_FIELDS if c not in GUID_FIELDS] + ["Tags"])
+# Every field that lands as text, GUIDs and tags included.
+PROFILED_TEXT_FIELDS = sorted({*TEXT_FIELDS, *GUID_FIELDS, "Tags"})
 
 ZERO_GUID = "00000000-0000-0000-0000-000000000000"
 TAG_NAME_WIDTH = 442
