@@ -184,6 +184,8 @@ def _encode_whole(model: bytes):
 def _encode_long(texts: DataFrame, model: bytes) -> DataFrame:
     """As the model's own encoder would, in chunks; rows that repeat are encoded once."""
     longest = _pieces(model).longest
+    # A stated number keeps adaptive execution from merging the chunks, small but slow to encode, into one task.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
     numbered = texts.select("doc_id", F.sha2("text", 256).alias("digest"), marked.alias("text"), F.length(marked).alias("n"))
     copies = numbered.groupBy("doc_id", "digest").agg(F.count("*").cast("int").alias("copies"))
@@ -191,7 +193,7 @@ def _encode_long(texts: DataFrame, model: bytes) -> DataFrame:
     chunks = kept(
         piece.select(
             "doc_id", "digest", "chunk", F.col("text").substr(F.col("chunk") * CHUNK + 1, F.lit(CHUNK + longest)).alias("text"), F.least(F.lit(CHUNK), F.col("n") - F.col("chunk") * CHUNK).alias("size")
-        ).repartition("doc_id", "digest", "chunk")
+        ).repartition(tasks, "doc_id", "digest", "chunk")
     )
 
     @F.pandas_udf("array<double>")
