@@ -367,3 +367,11 @@ def meter_rate_changes(spark, folder):
 def tag_value_history(spark, folder):
     records = _records(spark, folder).unionByName(read_table(spark, folder, "archive_records"), allowMissingColumns=True)
     return reports.tag_value_history(records, _tags(spark, folder).unionByName(read_table(spark, folder, "archive_tags")))
+
+
+def charge_back_by_team(spark, folder):
+    return reports.charge_back_by_team(_records(spark, folder), _tags(spark, folder))
+
+
+def explain_cost_changes(spark, folder):
+    return reports.explain_cost_changes(_records(spark, folder).unionByName(read_table(spark, folder, "archive_records"), allowMissingColumns=True))

@@ -564,3 +564,71 @@ def tag_value_history(records: DataFrame, tags: DataFrame) -> DataFrame:
         "changed_cost",
         F.when(F.col("cost") != 0, F.col("changed_cost").cast("double") / F.col("cost").cast("double")).alias("changed_share"),
     )
+
+
+def charge_back_by_team(records: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each department's monthly cost by team, with cost of no team shared in proportion to the teams' own.
+
+    Where the teams' own cost is not above 0, the shared cost keeps a row without a team.
+    """
+    visible = visible_tags(tags).where(fold("TagName") == "team").select("RecordId", "TagValue")
+    teams = visible.groupBy("RecordId").agg(F.min(fold("TagValue")).alias("_key")).where("_key != ''")
+    month = Window.partitionBy("DepartmentId", "YearMonth")
+    direct = (
+        records.select("RecordId", "DepartmentId", calendar_columns("Date")["YearMonth"].alias("YearMonth"), "Cost")
+        .join(teams, "RecordId", "left")
+        .groupBy("DepartmentId", "YearMonth", "_key")
+        .agg(F.sum("Cost").cast("decimal(38,22)").alias("cost"))
+        .withColumn("own", F.coalesce(F.sum(F.when(F.col("_key").isNotNull(), F.col("cost"))).over(month), F.lit(0)))
+        .withColumn("shared", F.coalesce(F.sum(F.when(F.col("_key").isNull(), F.col("cost"))).over(month), F.lit(0)).cast("double"))
+    )
+    zero = F.lit(0).cast("decimal(38,22)")
+    spread = F.when(F.col("own") > 0, F.col("shared") * F.col("cost").cast("double") / F.col("own").cast("double")).otherwise(F.lit(0.0))
+    charged = direct.where("_key is not null or own <= 0").select(
+        "DepartmentId",
+        "YearMonth",
+        "_key",
+        F.when(F.col("_key").isNull(), zero).otherwise(F.col("cost")).alias("direct_cost"),
+        F.when(F.col("_key").isNull(), F.col("shared")).otherwise(spread).alias("shared_cost"),
+    )
+    named = charged.join(source_labels(visible, "TagValue"), "_key", "left").join(dims.latest_department_names(records), "DepartmentId", "left")
+    return named.select(
+        "DepartmentId",
+        "YearMonth",
+        F.col("TagValue").alias("team"),
+        "DepartmentName",
+        "direct_cost",
+        "shared_cost",
+        (F.col("direct_cost").cast("double") + F.col("shared_cost")).alias("charged_cost"),
+    )
+
+
+def explain_cost_changes(records: DataFrame) -> DataFrame:
+    """Each meter's change of cost from month to month, split into a price and a usage effect.
+
+    Charges are reduced to one row per meter, unit and month before months are compared.
+    A month without usage has no price, so its whole change counts as usage.
+    """
+    names = {"_c": "MeterCategory", "_s": "MeterSubCategory", "_n": "MeterName", "_key": "UnitOfMeasure"}
+    monthly = records.groupBy(*[fold(c).alias(k) for k, c in names.items()], F.trunc("Date", "month").alias("month")).agg(
+        F.sum("Cost").alias("cost"), F.sum("ConsumedQuantity").alias("quantity")
+    )
+    amounts = ["cost", "quantity"]
+    both = monthly.select("*", *[F.lit(None).cast("decimal(38,22)").alias(f"previous_{c}") for c in amounts]).unionByName(
+        monthly.select(*names, F.add_months("month", 1).alias("month"), *[F.col(c).alias(f"previous_{c}") for c in amounts]), allowMissingColumns=True
+    )
+    measures = [*amounts, *[f"previous_{c}" for c in amounts]]
+    paired = both.groupBy(*names, "month").agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("decimal(38,22)").alias(c) for c in measures])
+    span = records.agg(F.trunc(F.min("Date"), "month").alias("first"), F.trunc(F.max("Date"), "month").alias("last")).first()
+    compared = paired.where((F.col("month") > F.lit(span["first"])) & (F.col("month") <= F.lit(span["last"])))
+    cost, quantity, cost0, quantity0 = (F.col(c).cast("double") for c in measures)
+    used = (F.col("quantity") != 0) & (F.col("previous_quantity") != 0)
+    return compared.join(source_labels(records, "UnitOfMeasure"), "_key").select(
+        meter_key("_c", "_s", "_n").alias("NewMeterId"),
+        "UnitOfMeasure",
+        calendar_columns("month")["YearMonth"].alias("YearMonth"),
+        "previous_cost",
+        "cost",
+        F.round(F.when(used, (cost / quantity - cost0 / quantity0) * quantity).otherwise(F.lit(0.0)), 2).alias("price_effect"),
+        F.round(F.when(used, (quantity - quantity0) * cost0 / quantity0).otherwise((F.col("cost") - F.col("previous_cost")).cast("double")), 2).alias("usage_effect"),
+    )
