@@ -69,7 +69,8 @@ def train(documents: DataFrame) -> list[float]:
     are labelled ordinary; digests of their ids, written in base 16, base 64 and
     capitals, are labelled random. Only counts of character pairs reach the driver.
     """
-    sample = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
     key = F.col("doc_id").cast("string")
     digest = lambda salt: F.sha2(F.concat(key, F.lit(salt)), 256)
     base64 = F.regexp_replace(F.base64(F.unhex(digest("b"))), r"\s", "")
