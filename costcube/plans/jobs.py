@@ -299,17 +299,15 @@ def restate_date_range(
     """Replace the stored records of one inclusive range by one export's staged rows."""
     work, path = _initial_store(spark, folder, "restate")
     staged = _valid(spark, folder).where(F.col("export_id") == export_id)
-    months = store.months_in_range(date_from, date_to)
-    current = store.only_months(store.read_store(spark, path), months)
-    store.overwrite_months(store.replace_date_range(current, staged, date_from, date_to), path, f"{work}/months")
+    store.commit_range(spark, path, staged, date_from, date_to, f"{work}/months")
     return store.read_store(spark, path).select(*store.STORE_COLUMNS)
 
 
 def daily_usage_load(spark, folder, today: dt.date = dt.date(2026, 4, 13), months_back: int = 0):
-    """The daily load of the given store from all landed exports."""
+    """The daily load of the given store from all landed exports; rejected lines are quarantined."""
     work, path = _initial_store(spark, folder, "daily-load")
     result = loads.run_daily_load(
-        spark, path, read_usage_exports(spark, folder), read_export_rows(spark, folder), today, work, months_back
+        spark, path, read_usage_exports(spark, folder), read_export_rows(spark, folder), today, work, months_back, allow_rejects=True
     )
     return result["store"]
 

@@ -151,6 +151,16 @@ def resume_stage(staged: DataFrame, reloaded: DataFrame, slice_from: dt.date, sl
     return kept.unionByName(fresh.select(*kept.columns))
 
 
+def resume_load(
+    spark: SparkSession, store_path: str, staged: DataFrame, reloaded: DataFrame, slice_from: dt.date, slice_to: dt.date, work_path: str
+) -> DataFrame:
+    """Finish a stopped load of one month slice: resume its stage, then commit the whole slice. Returns the stage."""
+    resume_stage(staged, reloaded, slice_from, slice_to).write.parquet(f"{work_path}/stage")
+    resumed = spark.read.parquet(f"{work_path}/stage")
+    store.commit_range(spark, store_path, resumed, slice_from, slice_to, f"{work_path}/months")
+    return resumed
+
+
 def run_daily_load(
     spark: SparkSession,
     store_path: str,
@@ -159,13 +169,13 @@ def run_daily_load(
     today: dt.date,
     work_path: str,
     months_back: int = 0,
-    allow_rejects: bool = True,
+    allow_rejects: bool = False,
 ) -> dict:
     """The daily incremental load of an existing store.
 
     1. the window comes from the store's last date and ``today``;
-    2. export rows dated inside it are validated once into a stage; rejects go to
-       ``work_path/quarantine`` (or fail the load);
+    2. export rows dated inside it are validated once into a stage; rejects fail
+       the load, or go to ``work_path/quarantine`` with ``allow_rejects``;
     3. each export's range, clipped to the window, is cut into month slices, whose
        staged rows are counted;
     4. the per-date sources restate the store, rewriting only touched months;

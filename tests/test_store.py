@@ -3,8 +3,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from costcube.operators import store
+from costcube.operators import cleanse, store
 from costcube.plans import loads
+from costcube.sources.tables import read_export_rows
 from tests.helpers import bag, record, records_df
 
 D = dt.date
@@ -111,6 +112,20 @@ def test_resume_keeps_and_reloads_without_doubles(spark):
     assert empty.count() == 12
 
 
+def test_resumed_load_commits_the_whole_slice(spark, data_dir, tmp_path):
+    slice_from, slice_to, stop = D(2026, 3, 26), D(2026, 3, 29), D(2026, 3, 28)
+    valid = cleanse.validate_export_rows(read_export_rows(spark, f"{data_dir}/sf0.001"))
+    rows = valid.where(F.col("export_id") == 9000001).where(F.col("Date").between(slice_from, slice_to)).cache()
+    held = [record(RecordId=str(day), Date=D(2026, 3, day)) for day in range(24, 31)]
+    path = str(tmp_path / "store")
+    store.write_store(records_df(spark, held), path)
+    stage = loads.resume_load(spark, path, rows.where(F.col("Date") <= stop).where("line_no % 2 = 0 or Date < '2026-03-28'"), rows, slice_from, slice_to, str(tmp_path))
+    assert bag(stage.select("export_id", "line_no")) == bag(rows.select("export_id", "line_no"))
+    found = {r["Date"]: r["count"] for r in store.read_store(spark, path).groupBy("Date").count().collect()}
+    expected = {r["Date"]: r["count"] for r in rows.groupBy("Date").count().collect()}
+    assert len(expected) > 2 and found == expected | {D(2026, 3, day): 1 for day in (24, 25, 30)}
+
+
 def test_month_overwrite_leaves_other_months(spark, tmp_path):
     path = str(tmp_path / "store")
     rows = records_df(spark, [record(RecordId="a", Date=D(2026, 2, 1)), record(RecordId="b", Date=D(2026, 3, 1))])
