@@ -4,7 +4,9 @@ The five-word shingles of a text, weighted by how often they occur, arrive as
 Poisson processes: each arrival falls on one component of the signature, and the
 first to fall there stays. The search ends as soon as no later arrival can win.
 Two signatures agree in a component with the probability Jaccard similarity of
-their texts. Bands of components give candidates, which are verified exactly.
+their texts. Bands of components give candidates, which are verified exactly. Texts
+in a large bucket are first compared with a few centres; those that this leaves in
+different classes are then paired by the rare shingles that near duplicates must share.
 """
 
 from __future__ import annotations
@@ -27,6 +29,10 @@ LEAST_SIMILARITY = 0.8
 BANDS, ROWS, COMPONENTS = 25, 5, 128
 #: Texts that are compared with one centre in one task.
 GROUP = 1000
+#: Counters for how many texts hold a shingle, as a power of two; shingles share them by hash.
+COUNTER_BITS = 20
+#: Most ids that are sent to every task.
+MOST_SENT = 1_000_000
 
 
 def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +147,70 @@ def verified_links(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("centre", "part", F.col("doc_id") != F.col("centre")).select("centre", "doc_id", "text").mapInPandas(_verify, "a long, b long")
 
 
+def undecided_texts(texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, class_id`` of texts in a bucket that holds several classes and pairs without a centre."""
+    known = texts.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "bands")
+    members = known.select("doc_id", "class_id", F.explode("bands").alias("band"))
+    mixed = members.groupBy("band").agg(F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("n > 3 and low < high")
+    return join_salted(members, mixed.select("band"), ["band"]).select("doc_id", "class_id").distinct()
+
+
+def _holders(texts: DataFrame) -> np.ndarray:
+    """For each counter the number of texts with a shingle that falls on it."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(1 << COUNTER_BITS, np.int64)
+        for batch in batches:
+            for text in batch.text:
+                counts[shingles(text)[0] >> np.uint64(64 - COUNTER_BITS)] += 1
+        at = np.flatnonzero(counts)
+        yield pd.DataFrame({"counter": at, "n": counts[at]})
+
+    found = texts.select("text").mapInPandas(count, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    holders = np.zeros(1 << COUNTER_BITS, np.int64)
+    holders[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return holders
+
+
+def _rare_shingles(holders: np.ndarray):
+    """The rarest shingles of each text, with the share of its weight that rarer ones have.
+
+    Shingles that no other text holds count in the share but give no row.
+    """
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc_id, class_id, text in zip(batch.doc_id, batch.class_id, batch.text, strict=True):
+                elements, weights = shingles(text)
+                n = holders[elements >> np.uint64(64 - COUNTER_BITS)]
+                order = np.lexsort((elements, n))
+                rarer = (np.cumsum(weights[order]) - weights[order]) / weights.sum()
+                wanted = (rarer <= 1 - LEAST_SIMILARITY + 1e-9) & (n[order] > 1)
+                yield pd.DataFrame({"shingle": elements[order][wanted].view(np.int64), "doc_id": doc_id, "class_id": class_id, "rarer": rarer[wanted]})
+
+    return rare
+
+
+def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
+    """Every pair ``a < b`` of different classes that can be similar enough, from ``doc_id, class_id, text``.
+
+    If shares ``x`` and ``y`` of the weights of two texts come before their first common
+    shingle, their similarity is at most ``1 / (1 / (1 - x) + 1 / (1 - y) - 1)``. This holds for any
+    order of the shingles; with rare ones first, what many texts share gives no pairs.
+    """
+    most = 1 + 1 / LEAST_SIMILARITY + 1e-9
+    rare = kept(texts.mapInPandas(_rare_shingles(_holders(texts)), "shingle long, doc_id long, class_id long, rarer double"))
+    groups = rare.groupBy("shingle").agg((F.count("*") / GROUP).cast("int").alias("more"), F.min("rarer").alias("least"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    shared = join_salted(rare, groups.where((F.col("low") < F.col("high")) & (2 / (1 - F.col("least")) <= most)).select("shingle", "more"), ["shingle"])
+    # One text of a pair has a share of at most 1/9 before the shingle; its row goes to all parts of the group.
+    first = shared.where(2 / (1 - F.col("rarer")) <= most).select(
+        "shingle", F.explode(F.sequence(F.lit(0), "more")).alias("part"), F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("rarer").alias("other_rarer")
+    )
+    dealt = shared.select("shingle", F.pmod(F.xxhash64("doc_id"), F.col("more") + 1).cast("int").alias("part"), "doc_id", "class_id", "rarer")
+    near = (F.col("class_id") != F.col("other_class")) & (1 / (1 - F.col("rarer")) + 1 / (1 - F.col("other_rarer")) <= most)
+    return dealt.join(first, ["shingle", "part"]).where(near).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """``doc_id, class_id`` of all linked documents, the class being its smallest id.
 
@@ -175,19 +245,25 @@ def near_duplicate_classes(documents: DataFrame) -> DataFrame:
 
     Documents in one class are linked through texts of probability Jaccard similarity
     0.8 or more; the class is named after its smallest id. ``copy_of`` is the smallest id with
-    exactly the same text, ``n_links`` the number of verified links between that text
-    and others. A null text counts as empty, and texts without words only match their
+    exactly the same text, ``n_links`` the number of links verified between that text and
+    others to find the classes; not all pairs within a class are compared. A null text counts as empty, and texts without words only match their
     exact copies. Every id has one row.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     described = kept(docs.mapInPandas(_describe, "doc_id long, copy binary, bands array<bigint>"))
     texts = described.groupBy("copy").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n"), F.min_by("bands", "doc_id").alias("bands"))
-    pairs = candidate_pairs(texts.select(F.col("copy_of").alias("doc_id"), "bands"))
-    links = kept(verified_links(docs, pairs))
+    banded = texts.select(F.col("copy_of").alias("doc_id"), "bands")
+    links = kept(verified_links(docs, candidate_pairs(banded)))
+    classes = components(links)
+    undecided = kept(undecided_texts(banded, classes))
+    if n := undecided.count():
+        close = docs.join(F.broadcast(undecided) if n <= MOST_SENT else undecided, "doc_id")
+        more = kept(verified_links(close.select("doc_id", "text"), pairs_by_rare_shingles(close)))
+        links = links.union(more)
+        classes = components(classes.select("class_id", "doc_id").toDF("a", "b").union(more))
     copies = join_salted(described.select("doc_id", "copy"), texts.where("n > 1").select("copy", "copy_of"), ["copy"]).select("doc_id", "copy_of").where("doc_id != copy_of").distinct()
     counts = links.select(F.explode(F.array("a", "b")).alias("copy_of")).groupBy("copy_of").agg(F.count("*").alias("n_links"))
-    classes = components(links).withColumnRenamed("doc_id", "copy_of")
-    about = classes.join(counts, "copy_of", "full")
+    about = classes.withColumnRenamed("doc_id", "copy_of").join(counts, "copy_of", "full")
     own = described.select("doc_id").distinct().join(copies, "doc_id", "left").select("doc_id", F.coalesce("copy_of", "doc_id").alias("copy_of"))
     known = join_salted(own, about, ["copy_of"])
     return own.join(known.select("doc_id", "class_id", "n_links"), "doc_id", "left").select(
