@@ -3,7 +3,9 @@
 Texts are compared by the character n-grams (one to three letters) that both
 hold, divided by the root of their counts. Kernel values against a few landmark
 texts (Nyström) are the features of a ridge regression, one for each language
-against the rest. Scoring is a product of matrices for each batch of texts.
+against the rest. Scoring is a product of matrices for each batch of texts. These scores
+only rank the languages; whether a text is in the best one at all shows in the share of its
+n-grams that labelled texts of that language hold.
 """
 
 from __future__ import annotations
@@ -23,6 +25,10 @@ from costcube.llm.text import read_table
 TEXTS_PER_LANGUAGE = 200
 LANDMARKS_PER_LANGUAGE = 32
 RIDGE = 1e-3
+#: A text may have a share of familiar n-grams this much lower than nearly all labelled texts have.
+MARGIN = 0.1
+#: Familiar n-grams that every text is granted, so that one odd name does not decide on a short text.
+GRANTED = 3
 UNKNOWN = "und"
 _GRAMS = 1 << 14
 _ROWS = 256
@@ -32,6 +38,8 @@ class Model(NamedTuple):
     languages: list[str]
     landmarks: np.ndarray  #: n-grams by landmark, each column of length 1
     weights: np.ndarray  #: landmarks (and a constant) by language
+    familiar: np.ndarray  #: n-grams by language, 1 for those that a labelled text holds
+    least: np.ndarray  #: least share of familiar n-grams for each language
 
 
 @lru_cache(maxsize=1)
@@ -59,6 +67,27 @@ def _unit(marks: np.ndarray) -> np.ndarray:
     return marks / np.sqrt(np.maximum(marks.sum(axis=1, keepdims=True), 1))
 
 
+def _share(familiar: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return (familiar + GRANTED) / (counts + GRANTED)
+
+
+def _familiar(marks: np.ndarray) -> tuple[np.ndarray, float]:
+    """The n-grams of a language's texts, and the least share of them that a text of it has.
+
+    Each text is judged by the others: those of its n-grams count that a second text holds.
+    """
+    holders = marks.sum(axis=0)
+    shares = _share(marks @ (holders > 1).astype(np.float32), marks.sum(axis=1))
+    return (holders > 0).astype(np.float32), float(np.quantile(shares, 0.01)) - MARGIN
+
+
+def resembles(model: Model, marks: np.ndarray, best: np.ndarray) -> np.ndarray:
+    """Whether each text is in its best language, or in a mixture of that and another one."""
+    others = marks * (1 - model.familiar.T[best])
+    counts = marks.sum(axis=1)
+    return _share(counts - others.sum(axis=1) + (others @ model.familiar).max(axis=1), counts) >= model.least[best]
+
+
 def fit(marks: np.ndarray, labels: list[str], landmarks: int = LANDMARKS_PER_LANGUAGE) -> Model:
     """Kernel ridge regression on the span of the first ``landmarks`` rows of each language."""
     languages, of = np.unique(labels, return_inverse=True)
@@ -70,7 +99,8 @@ def fit(marks: np.ndarray, labels: list[str], landmarks: int = LANDMARKS_PER_LAN
     weight = 1 / np.bincount(of)[of]
     wanted = np.where(of[:, None] == np.arange(len(languages)), 1.0, -1.0)
     solved = np.linalg.solve(features.T @ (features * weight[:, None]) + RIDGE * np.eye(features.shape[1]), features.T @ (wanted * weight[:, None]))
-    return Model(languages.tolist(), chosen, np.vstack([root @ solved[:-1], solved[-1:]]).astype(np.float32))
+    familiar, least = zip(*(_familiar(marks[of == i]) for i in range(len(languages))), strict=True)
+    return Model(languages.tolist(), chosen, np.vstack([root @ solved[:-1], solved[-1:]]).astype(np.float32), np.column_stack(familiar), np.array(least))
 
 
 def train(documents: DataFrame) -> Model | None:
@@ -96,20 +126,25 @@ def train(documents: DataFrame) -> Model | None:
 
 
 def predicted_language(model: Model | None, text: Column) -> Column:
-    """A struct of ``lang_pred`` and ``score`` (0 to 1); ``und`` and 0 for a text that is null or has no letter."""
+    """A struct of ``lang_pred``, ``score`` (0 to 1) and ``familiar``, whether the text resembles that language.
+
+    ``und``, 0 and false for a text that is null or has no letter.
+    """
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, familiar boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            names, scores = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch))
+            names, scores, familiar = np.full(len(batch), UNKNOWN, object), np.zeros(len(batch)), np.zeros(len(batch), bool)
             for start in range(0, len(batch) if model else 0, _ROWS):
                 marks = presence(list(batch.iloc[start : start + _ROWS]))
                 counts = marks.sum(axis=1)
                 decided = (marks @ model.landmarks) / np.sqrt(np.maximum(counts, 1))[:, None] @ model.weights[:-1] + model.weights[-1]
                 known = np.flatnonzero(counts)
-                names[start + known] = np.array(model.languages, object)[decided.argmax(axis=1)[known]]
+                best = decided.argmax(axis=1)[known]
+                names[start + known] = np.array(model.languages, object)[best]
+                familiar[start + known] = resembles(model, marks[known], best)
                 scores[start + known] = np.clip((decided.max(axis=1)[known] + 1) / 2, 0, 1)
-            yield pd.DataFrame({"lang_pred": names, "score": scores})
+            yield pd.DataFrame({"lang_pred": names, "score": scores, "familiar": familiar})
 
     return predict.asNondeterministic()(text)
 
@@ -122,14 +157,14 @@ def predict_languages(documents: DataFrame) -> DataFrame:
     """
     docs = documents.select("doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1).alias("held_out"))
     model = train(docs.where("not held_out"))
-    return docs.select("doc_id", "held_out", predicted_language(model, F.col("text")).alias("found")).select("doc_id", "held_out", "found.*")
+    return docs.select("doc_id", "held_out", predicted_language(model, F.col("text")).alias("found")).select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-def documents_of_known_language(documents: DataFrame, least_score: float = 0.2) -> DataFrame:
+def documents_of_known_language(documents: DataFrame) -> DataFrame:
     """Drops documents without a letter and those that resemble no language of the table."""
     model = train(documents)
     found = documents.select(F.struct("*").alias("row"), predicted_language(model, F.col("text")).alias("found"))
-    return found.where((F.col("found.lang_pred") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*")
+    return found.where("found.familiar").select("row.*")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
