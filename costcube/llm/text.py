@@ -10,6 +10,7 @@ from costcube.session import checkpoint_root
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 WHITE = r"[\x20\x09-\x0D]+"
+WHITE_CHARACTERS = " \t\n\x0b\x0c\r"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,11 +32,11 @@ def kept(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def join_salted(large: DataFrame, small: DataFrame, on: list[str], salts: int = 16) -> DataFrame:
-    """Inner join of a table in which one key may fill a large part with one that has each key once.
+def join_salted(large: DataFrame, small: DataFrame, on: list[str], salts: int = 16, how: str = "inner") -> DataFrame:
+    """Join (inner or left) of a table in which one key may fill a large part with one that has each key once.
 
     The rows of a key go to ``salts`` tasks, to each of which the small table sends its row.
     """
     salt = F.pmod(F.xxhash64(*(c for c in large.columns if c not in on), *on), F.lit(salts)).cast("int")
     copies = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return large.withColumn("_salt", salt).join(copies, [*on, "_salt"]).drop("_salt")
+    return large.withColumn("_salt", salt).join(copies, [*on, "_salt"], how).drop("_salt")
