@@ -118,19 +118,25 @@ def quarantine_export_rows(rows: DataFrame) -> DataFrame:
 def split_export_rows(
     rows: DataFrame, quarantine_path: str | None = None, allow_rejects: bool = False
 ) -> DataFrame:
-    """Valid rows of a load; rejected rows go to a quarantine table.
+    """Valid rows of a load, repaired and typed; see ``split_checked_rows`` for the others."""
+    return split_checked_rows(check_export_rows(rows), quarantine_path, allow_rejects)
+
+
+def split_checked_rows(checked: DataFrame, quarantine_path: str | None = None, allow_rejects: bool = False) -> DataFrame:
+    """Valid rows among checked ones; rejected rows go to a quarantine table.
 
     By default a load fails when any row is rejected, as one bad line fails
     the whole export. With ``allow_rejects`` the rejects are written to
-    ``quarantine_path`` (with their reasons) and the load goes on with the
-    valid rows.
+    ``quarantine_path`` (with their reasons), which must then be given, and the load
+    goes on with the valid rows.
     """
-    checked = check_export_rows(rows)
+    if allow_rejects and quarantine_path is None:
+        raise ValueError("rejected rows need a quarantine path")
     rejects = checked.where(F.size(REASONS) > 0)
-    keys = [c for c in rows.columns if c not in ALL_FEED_FIELDS]
+    keys = [c for c in checked.columns if c not in ALL_FEED_FIELDS and c != REASONS]
     if quarantine_path is not None:
         rejects.select(*keys, REASONS).write.mode("overwrite").parquet(quarantine_path)
-        n_rejects = rows.sparkSession.read.parquet(quarantine_path).count()
+        n_rejects = checked.sparkSession.read.parquet(quarantine_path).count()
     else:
         n_rejects = rejects.limit(1).count()
     if n_rejects and not allow_rejects:

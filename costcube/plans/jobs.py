@@ -299,7 +299,7 @@ def restate_date_range(
     """Replace the stored records of one inclusive range by one export's staged rows."""
     work, path = _initial_store(spark, folder, "restate")
     staged = _valid(spark, folder).where(F.col("export_id") == export_id)
-    store.commit_range(spark, path, staged, date_from, date_to, f"{work}/months")
+    store.commit_range(spark, path, staged, date_from, date_to)
     return store.read_store(spark, path).select(*store.STORE_COLUMNS)
 
 
@@ -328,11 +328,11 @@ def refresh_model(spark, folder):
 
 
 def compact_records(spark, folder, target_file_bytes: int = 1 << 20):
-    """Write the store as an unsorted load leaves it, then skip, reorganise or rebuild each month."""
+    """Write the store, then skip, reorganise or rebuild each month."""
     work = scratch_path(spark, "compact")
     path = f"{work}/store"
     store.write_store(store.nest_tags(_records(spark, folder), _tags(spark, folder)), path)
-    return store.compact_store(spark, path, f"{work}/staging", target_file_bytes)
+    return store.compact_store(spark, path, target_file_bytes)
 
 
 def register_sql(spark, folder):

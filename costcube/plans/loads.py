@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costcube.functions.keys import record_key
-from costcube.operators import cleanse, store
+from costcube.operators import cleanse, load_journal, store
 from costcube.operators.model import refresh_model, write_model
 from costcube.schema import PROFILED_TEXT_FIELDS, STORE_COLUMNS
 
@@ -157,7 +157,7 @@ def resume_load(
     """Finish a stopped load of one month slice: resume its stage, then commit the whole slice. Returns the stage."""
     resume_stage(staged, reloaded, slice_from, slice_to).write.parquet(f"{work_path}/stage")
     resumed = spark.read.parquet(f"{work_path}/stage")
-    store.commit_range(spark, store_path, resumed, slice_from, slice_to, f"{work_path}/months")
+    store.commit_range(spark, store_path, resumed, slice_from, slice_to)
     return resumed
 
 
@@ -174,44 +174,50 @@ def run_daily_load(
     """The daily incremental load of an existing store.
 
     1. the window comes from the store's last date and ``today``;
-    2. export rows dated inside it are validated once into a stage; rejects fail
+    2. export rows dated inside it are checked once into a stage; rejects fail
        the load, or go to ``work_path/quarantine`` with ``allow_rejects``;
     3. each export's range, clipped to the window, is cut into month slices, whose
        staged rows are counted;
     4. the per-date sources restate the store, rewriting only touched months;
-    5. read and committed counts are reconciled per slice (mismatches warn);
+    5. rows read, staged and found in the store are reconciled (mismatches warn);
     6. the seven model tables are rebuilt and the store's compaction is reported.
 
-    Rerunning on the same inputs gives the same store: new record ids derive
-    from export and line, and replacement is by whole slices.
+    A load that stopped is run again in the same way, with any ``work_path``. It
+    completes a stopped overwrite, keeps the window of the first run for ``today`` and
+    what was staged, and commits the original slices. Once it is through, running it again
+    on the same inputs gives the same store: new record ids derive from export and
+    line, and replacement is by whole slices.
     """
-    store.finish_overwrite(spark, store_path, f"{work_path}/months")
-    current = store.read_store(spark, store_path)
-    date_from, date_to = store.load_window(current, today, months_back)
+    store.finish_overwrites(spark, store_path)
+    date_from, date_to = load_journal.kept_window(spark, store_path, today, months_back)
+    run_path = load_journal.open_run(spark, store_path, today)
     log.info("load window %s .. %s", date_from, date_to)
-    rows = export_rows.where(F.col("Date").between(F.lit(date_from), F.lit(date_to)))
-    valid = cleanse.split_export_rows(rows, f"{work_path}/quarantine", allow_rejects)
-    staged_rows = store.stage_usage(valid, f"{work_path}/stage")
-    log.info("staged %d rows", staged_rows)
-    staged = spark.read.parquet(f"{work_path}/stage")
+    rows = cleanse.filter_date_range(export_rows, date_from, date_to)
+    checked = load_journal.stage(spark, run_path, rows, cleanse.check_export_rows)
+    staged = cleanse.split_checked_rows(checked, f"{work_path}/quarantine", allow_rejects)
     slices = store.export_slices(exports, date_from, date_to)
     counted = store.rows_per_slice(slices, staged)
-    slice_report = counted.select("export_id", "slice_from", "slice_to", "row_count").orderBy("landed_at", "export_id", "slice_from")
-    touched = store.touched_rows(current, staged, store.date_sources(counted))
-    months = store.overwrite_months(touched, store_path, f"{work_path}/months")
-    reconciled = store.reconcile_slices(slices, rows, staged)
+    # One row per restated day: small, and needed by several steps.
+    sources = spark.createDataFrame(store.date_sources(counted).select("Date", "export_id").collect(), "Date date, export_id long")
+    current = store.read_store(spark, store_path)
+    months = store.overwrite_months(store.touched_rows(current, staged, sources), store_path)
+    load_journal.mark_committed(spark, run_path)
+    reconciled = store.reconcile_slices(slices, checked, staged)
     mismatches = store.warn_mismatches(reconciled)
     final = store.read_store(spark, store_path)
+    stored = store.reconcile_store(sources, staged, store.only_months(final, months))
+    lost = store.warn_lost_rows(stored)
     model = refresh_model(final.drop(store.MONTH), store.unnest_tags(final))
     write_model(model, f"{work_path}/model")
-    compaction = store.compact_store(spark, store_path, f"{work_path}/compaction")
+    compaction = store.compact_store(spark, store_path)
     return {
         "window": (date_from, date_to),
-        "staged_rows": staged_rows,
-        "slices": slice_report,
+        "slices": counted.select("export_id", "slice_from", "slice_to", "row_count").orderBy("landed_at", "export_id", "slice_from"),
         "months": months,
         "mismatches": mismatches,
         "reconciled": reconciled,
+        "stored": stored,
+        "lost": lost,
         "compaction": compaction,
         "store": store.read_store(spark, store_path).select(*STORE_COLUMNS),
     }

@@ -36,13 +36,13 @@ def apply_exports(
     ids = [r["export_id"] for r in exports.select("export_id").collect()]
     if not ids:
         return []
-    store.finish_overwrite(spark, store_path, f"{work_path}/months")
+    store.finish_overwrites(spark, store_path)
     rows = export_rows.where(F.col("export_id").isin(ids))
     valid = cleanse.split_export_rows(rows, f"{work_path}/quarantine", allow_rejects=True)
     sources = store.date_sources(store.rows_per_slice(store.export_slices(exports), valid))
     current = store.read_store(spark, store_path)
     touched = store.touched_rows(current, valid, sources)
-    months = store.overwrite_months(touched, store_path, f"{work_path}/months")
+    months = store.overwrite_months(touched, store_path)
     log.info("applied exports %s, rewrote months %s", ids, months)
     return months
 

@@ -60,7 +60,7 @@ def test_tag_text(spark, text, pairs):
 
 
 def test_stopped_overwrite_is_finished(spark, data_dir, tmp_path):
-    folder, path, staging = f"{data_dir}/sf0.001", str(tmp_path / "store"), str(tmp_path / "months")
+    folder, path, staging = f"{data_dir}/sf0.001", str(tmp_path / "store"), str(tmp_path / "store.replacing" / "1")
     rows = store.nest_tags(read_usage_records(spark, folder), read_usage_tags(spark, folder)).where("Date >= '2026-02-01'")
     store.write_store(rows, path)
     wanted = rows.count()
@@ -70,9 +70,9 @@ def test_stopped_overwrite_is_finished(spark, data_dir, tmp_path):
     (tmp_path / "store" / "Month=2026-03").rename(tmp_path / "lost")
     spark.catalog.refreshByPath(path)
     assert store.read_store(spark, path).count() < wanted
-    assert store.finish_overwrite(spark, path, staging) == ["2026-03"]
+    assert store.finish_overwrites(spark, path) == ["2026-03"]
     assert store.read_store(spark, path).count() == wanted
-    assert store.finish_overwrite(spark, path, staging) == []
+    assert store.finish_overwrites(spark, path) == []
 
 
 def test_meter_rates_that_change(spark):

@@ -131,7 +131,7 @@ def test_month_overwrite_leaves_other_months(spark, tmp_path):
     rows = records_df(spark, [record(RecordId="a", Date=D(2026, 2, 1)), record(RecordId="b", Date=D(2026, 3, 1))])
     store.write_store(rows, path)
     replacement = records_df(spark, [record(RecordId="c", Date=D(2026, 3, 2))])
-    months = store.overwrite_months(replacement, path, str(tmp_path / "staging"))
+    months = store.overwrite_months(replacement, path)
     assert months == ["2026-03"]
     assert sorted(r["RecordId"] for r in store.read_store(spark, path).collect()) == ["a", "c"]
 
@@ -141,8 +141,35 @@ def test_compaction_rebuilds_fragmented_months_and_keeps_rows(spark, tmp_path):
     rows = records_df(spark, [record(RecordId=f"r{i}", Date=D(2026, 3 + i % 2, 1 + i % 28), Cost=i) for i in range(200)])
     rows.repartition(20).withColumn(store.MONTH, store.month_of("Date")).write.partitionBy(store.MONTH).parquet(path)
     before = bag(store.read_store(spark, path))
-    report = {r["Month"]: r for r in store.compact_store(spark, path, str(tmp_path / "staging"), target_file_bytes=1 << 20).collect()}
+    report = {r["Month"]: r for r in store.compact_store(spark, path, target_file_bytes=1 << 20).collect()}
     assert set(report) == {"2026-03", "2026-04"}
     for r in report.values():
         assert r["files"] == 20 and r["action"] == "rebuild" and r["files_after"] == r["ideal_files"] == 1
     assert bag(store.read_store(spark, path)) == before
+
+
+def test_compaction_settles_in_one_run(spark, tmp_path):
+    path = str(tmp_path / "store")
+    sizes = {1: 30, 2: 1500, 3: 4000, 4: 200, 5: 2500}
+    rows = spark.range(sum(sizes.values())).selectExpr("uuid() as RecordId", "array_join(transform(sequence(1, 5), i -> sha2(concat(id, ':', i), 512)), '') as AdditionalInfo", "id")
+    month = F.expr("case " + " ".join(f"when id < {sum(list(sizes.values())[:m])} then {m}" for m in sizes) + " end")
+    one = records_df(spark, [record()]).drop("RecordId", "AdditionalInfo", "Date")
+    full = rows.withColumn("Date", F.make_date(F.lit(2026), month, (F.col("id") % 28 + 1).cast("int"))).crossJoin(one).drop("id")
+    full.repartition(24).withColumn(store.MONTH, store.month_of("Date")).select(*store.STORE_COLUMNS, store.MONTH).write.partitionBy(store.MONTH).parquet(path)
+    before = bag(store.read_store(spark, path))
+    first = {r["Month"]: r for r in store.compact_store(spark, path, target_file_bytes=400_000).collect()}
+    assert {r["action"] for r in first.values()} == {"rebuild"} and max(r["ideal_files"] for r in first.values()) > 2
+    assert all(r["files_after"] <= r["ideal_files"] for r in first.values())
+    assert {r["action"] for r in store.compact_store(spark, path, target_file_bytes=400_000).collect()} == {"skip"}
+    assert bag(store.read_store(spark, path)) == before
+
+
+def test_reconciliation_finds_a_lost_row(spark, caplog):
+    staged = staged_rows(spark, [D(2026, 3, 2), D(2026, 3, 2), D(2026, 3, 3), D(2026, 4, 1)])
+    sources = spark.createDataFrame([(D(2026, 3, d), 7) for d in (2, 3, 4)] + [(D(2026, 4, 1), 7)], "Date date, export_id long")
+    stored = store.new_records(staged)
+    whole = store.reconcile_store(sources, staged, stored)
+    assert store.warn_lost_rows(whole) == 0 and {(r["Month"], r["rows_stored"]) for r in whole.collect()} == {("2026-03", 3), ("2026-04", 1)}
+    lost = store.reconcile_store(sources, staged, stored.where("Date <> '2026-04-01'"))
+    assert store.warn_lost_rows(lost) == 1
+    assert "export 7 month 2026-04: staged 1 rows, the store holds 0" in caplog.text
