@@ -2,9 +2,9 @@
 
 Only terms count that enough documents of the language use. They are found by their
 prefixes: a term can't be in more documents than its first bytes are, so each pass over the texts
-counts the documents of twice as long prefixes, and only of those whose first half was
-frequent. What is left in the end are the complete terms to count; most rare
-strings are never gathered.
+counts the documents of longer prefixes, and only of those whose beginning was
+frequent. A term that ends within its prefix is counted as a whole. When no longer prefix
+is left, the complete terms to keep are known, and no other string is gathered.
 """
 
 from __future__ import annotations
@@ -14,22 +14,23 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costcube.llm.hashing import BASE, mix, run_hashes
+from costcube.llm.hashing import BASE, mix
 from costcube.llm.text import kept, read_table
 
 #: Least number of documents of a language that use a term.
 LEAST_DOCUMENTS = 3
-#: Length of the first prefixes in bytes; each pass doubles it.
-FIRST_BYTES = 6
+#: Length of the first prefixes in bytes; each pass makes them four times as long.
+FIRST_BYTES, LONGER = 8, 4
 #: Frequent prefixes are marked in 2 to this power bits. Where two share a bit, a rare one is counted for longer.
 FILTER_BITS = 26
 #: Shares are whole numbers, with this for all terms together.
 WHOLE = 1_000_000_000
 MOST_TERMS = 200
-#: Bytes of text, and numbers in a table of terms by sources, that are worked on at once.
+#: Bytes of text, or numbers in a table of terms by sources, that are worked on at once.
 CHUNK = 1 << 21
 GROUP = ["lang", "source"]
 
@@ -37,6 +38,9 @@ _LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8
 _IN_TERM = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
 
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+
+
 class Terms(NamedTuple):
     """The terms of some documents, as places in their bytes."""
 
@@ -46,71 +50,105 @@ class Terms(NamedTuple):
     document: np.ndarray
 
 
-def find_terms(texts: list[bytes]) -> Terms:
+def find_terms(texts: pa.StringArray) -> Terms:
     """Runs of ASCII letters and other characters beyond ASCII, in lower case as far as ASCII goes."""
-    data = _LOWER[np.frombuffer(b"\0" + b"\0".join(texts) + b"\0", np.uint8)]
-    inside = _IN_TERM[data]
-    starts, ends = np.flatnonzero(~inside[:-1] & inside[1:]) + 1, np.flatnonzero(inside[:-1] & ~inside[1:]) + 1
-    first = np.cumsum([1, *(len(t) + 1 for t in texts)])
-    return Terms(data, starts, ends, np.searchsorted(first, starts, "right") - 1)
+    bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    size = int(bounds[-1] - bounds[0])
+    data = np.zeros(size + 8, np.uint8)
+    if size:
+        data[:size] = _LOWER[np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]]]
+    inside, first = _IN_TERM[data[:size]], np.zeros(size + 1, bool)
+    first[bounds - bounds[0]] = True
+    starts = np.flatnonzero(inside & (first[:-1] | ~np.append(False, inside[:-1])[:size]))
+    ends = np.flatnonzero(inside & (first[1:] | ~np.append(inside[1:], False)[:size])) + 1
+    return Terms(data, starts, ends, np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(starts, bounds - bounds[0]))))
 
 
 def prefix_codes(terms: Terms, length: int, key: np.ndarray) -> np.ndarray:
     """A hash of the first bytes of each term, and of the ``key`` of its document."""
-    return mix(run_hashes(terms.data, terms.starts, np.minimum(terms.starts + length, terms.ends)) + key[terms.document] * np.uint64(BASE))
+    codes, sizes = key[terms.document], np.minimum(terms.ends - terms.starts, length)
+    eight = np.ndarray(max(0, len(terms.data) - 7), np.uint64, terms.data, strides=(1,))
+    live, at = np.arange(len(codes)), 0
+    while len(live):
+        codes[live] = mix(codes[live] * np.uint64(BASE) + (eight[terms.starts[live] + at] & _FIRST[np.minimum(sizes[live] - at, 8)]))
+        at += 8
+        live = live[sizes[live] > at]
+    return codes
+
+
+def _level_codes(terms: Terms, length: int, language: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each term up to ``length`` bytes, which tells complete terms from prefixes, and whether it goes on."""
+    longer = terms.ends - terms.starts > length
+    return mix(prefix_codes(terms, length, language) + longer), longer
 
 
 def frequent_terms(terms: Terms, filters: dict[int, np.ndarray], language: np.ndarray) -> Terms:
-    """The terms without those that have a rare prefix."""
+    """The terms that are frequent as far as the ``filters``, by length of prefix, can tell."""
+    shorter = 0
     for length, bits in filters.items():
-        at = prefix_codes(terms, length, language) >> np.uint64(64 - FILTER_BITS)
-        stays = (terms.ends - terms.starts <= length) | ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
-        terms = Terms(terms.data, terms.starts[stays], terms.ends[stays], terms.document[stays])
+        at = _level_codes(terms, length, language)[0] >> np.uint64(64 - FILTER_BITS)
+        decided = terms.ends - terms.starts <= shorter
+        stays = decided | ((bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+        terms, shorter = Terms(terms.data, terms.starts[stays], terms.ends[stays], terms.document[stays]), length
     return terms
 
 
 def _counted(codes: np.ndarray, document: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each distinct code a place where it stands, how often it occurs and in how many documents."""
-    order = np.argsort(codes, kind="stable")
-    codes, document = codes[order], document[order]
-    new = np.append(True, codes[1:] != codes[:-1])[: len(codes)]
-    first = np.flatnonzero(new)
-    new_document = new | np.append(True, document[1:] != document[:-1])[: len(codes)]
-    return order[first], np.diff(np.append(first, len(codes))), np.add.reduceat(new_document.astype(np.int64), first) if len(first) else first
+    """For each distinct code the place where it first stands, how often it occurs and in how many documents."""
+    if not len(codes):
+        return (np.empty(0, np.int64),) * 3
+    numbers, _ = pd.factorize(codes)
+    first = np.flatnonzero(np.diff(np.maximum.accumulate(numbers), prepend=-1))
+    held = np.sort(numbers * (document[-1] + 1) + document)
+    return first, np.bincount(numbers), np.bincount(held[np.diff(held, prepend=-1) > 0] // (document[-1] + 1))
 
 
-def _chunks(batches: Iterator[pd.DataFrame], filters: dict[int, np.ndarray]) -> Iterator[tuple[pd.DataFrame, Terms, np.ndarray]]:
+def _hashes(column: pa.StringArray) -> np.ndarray:
+    """A hash of each of some names, of which few differ."""
+    names = column.dictionary_encode()
+    return pd.util.hash_array(np.array(names.dictionary.to_pylist(), object), categorize=False)[names.indices.to_numpy()]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], filters: dict[int, np.ndarray]) -> Iterator[tuple[pa.RecordBatch, Terms, np.ndarray]]:
     """Some documents at a time with their frequent terms and a hash of each one's language."""
     for batch in batches:
-        texts = [t.encode("utf-8", "surrogatepass") for t in batch.text]
-        part = np.cumsum([len(t) for t in texts]) // CHUNK
-        for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(part)) + 1):
-            some = batch.iloc[rows]
-            language = pd.util.hash_array(some.lang.to_numpy(object), categorize=True)
-            yield some, frequent_terms(find_terms([texts[i] for i in rows]), filters, language), language
+        part = np.frombuffer(batch["text"].buffers()[1], np.int32)[batch["text"].offset :][: len(batch)] // CHUNK
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        for start, end in zip(cuts, cuts[1:], strict=False):
+            if start < end:
+                some = batch.slice(start, end - start)
+                language = _hashes(some["lang"])
+                yield some, frequent_terms(find_terms(some["text"]), filters, language), language
+
+
+def _strings(terms: Terms, chosen: np.ndarray) -> pa.StringArray:
+    """Some of the terms as text."""
+    starts, sizes = terms.starts[chosen], (terms.ends - terms.starts)[chosen]
+    offsets = np.append(0, np.cumsum(sizes))
+    data = terms.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+    return pa.StringArray.from_buffers(len(chosen), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
-def _frequent_prefixes(documents: DataFrame, length: int, filters: dict[int, np.ndarray], least: int) -> np.ndarray | None:
-    """Bits that mark the prefixes which enough documents hold before further bytes; None if there are none."""
+def _frequent_prefixes(documents: DataFrame, length: int, filters: dict[int, np.ndarray], least: int) -> tuple[np.ndarray, bool]:
+    """Bits that mark the prefixes, or complete terms, which enough documents hold, and whether one of them goes on."""
+    shorter = max(filters, default=0)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, terms, language in _chunks(batches, filters):
-            longer = terms.ends - terms.starts > length
-            codes = prefix_codes(terms, length, language)[longer]
-            first, _, n = _counted(codes, terms.document[longer])
-            yield pd.DataFrame({"code": codes[first].view(np.int64), "documents": n})
+            undecided = terms.ends - terms.starts > shorter
+            codes, longer = _level_codes(terms, length, language)
+            first, _, n = _counted(codes[undecided], terms.document[undecided])
+            yield pa.RecordBatch.from_pydict({"code": codes[undecided][first].view(np.int64), "longer": longer[undecided][first], "documents": n})
 
-    counts = documents.select("lang", "text").mapInPandas(count, "code long, documents long").groupBy("code").agg(F.sum("documents").alias("documents"))
+    counts = documents.select("lang", "text").mapInArrow(count, "code long, longer boolean, documents long").groupBy("code", "longer").agg(F.sum("documents").alias("documents"))
     # Spark's bitmaps count from 1.
     bit = F.shiftrightunsigned("code", 64 - FILTER_BITS) + 1
     marked = counts.where(F.col("documents") >= least).groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-    found = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toArrow()
-    if not len(found):
-        return None
+    found = marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"), F.bool_or("longer").alias("longer")).toArrow()
     bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for bucket, part in zip(found["bucket"].to_pylist(), found["bits"].to_pylist(), strict=True):
         bits[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
-    return bits
+    return bits, any(found["longer"].to_pylist())
 
 
 def term_counts(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame:
@@ -119,21 +157,19 @@ def term_counts(documents: DataFrame, least: int = LEAST_DOCUMENTS) -> DataFrame
     Null texts, languages and sources count as empty.
     """
     docs = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*GROUP, "text")))
-    filters, length = {}, FIRST_BYTES
-    while (bits := _frequent_prefixes(docs, length, filters, least)) is not None:
-        filters[length] = bits
-        length *= 2
-    filters[length] = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    filters, length, more = {}, FIRST_BYTES, True
+    while more:
+        filters[length], more = _frequent_prefixes(docs, length, filters, least)
+        length *= LONGER
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some, terms, language in _chunks(batches, filters):
-            group = language + pd.util.hash_array(some.source.to_numpy(object), categorize=True) * np.uint64(BASE)
+            group = language + _hashes(some["source"]) * np.uint64(BASE)
             first, n, holders = _counted(prefix_codes(terms, len(terms.data), group), terms.document)
-            data, rows = terms.data.tobytes(), some.iloc[terms.document[first]]
-            found = [data[a:b].decode("utf-8", "surrogatepass") for a, b in zip(terms.starts[first].tolist(), terms.ends[first].tolist(), strict=True)]
-            yield pd.DataFrame({"lang": rows.lang.array, "source": rows.source.array, "term": found, "n": n, "documents": holders})
+            rows = pa.array(terms.document[first])
+            yield pa.RecordBatch.from_pydict({"lang": some["lang"].take(rows), "source": some["source"].take(rows), "term": _strings(terms, first), "n": n, "documents": holders})
 
-    counts = docs.mapInPandas(count, "lang string, source string, term string, n long, documents long").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    counts = docs.mapInArrow(count, "lang string, source string, term string, n long, documents long").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents"))
     by_term = counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("uses"))
     return by_term.where(F.col("documents") >= least).select("lang", "term", F.col("uses.source").alias("sources"), F.col("uses.n").alias("counts"))
 

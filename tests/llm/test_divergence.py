@@ -4,6 +4,7 @@ import collections
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from costcube.llm import divergence
@@ -50,11 +51,11 @@ def test_divergence_matches_plain_counting(spark, documents, least, most):
     assert len(found) == len(set(found)) and set(found) == set(plain_divergence(documents, least, most))
 
 
-def test_rare_prefixes_leave_no_terms(spark, documents):
-    terms = divergence.find_terms([b"abcdef abcdefgh", b"abcdefgh"])
-    language = np.zeros(2, np.uint64)
-    kept = divergence.frequent_terms(terms, {6: np.zeros((1 << divergence.FILTER_BITS) // 8, np.uint8)}, language)
-    assert (kept.ends - kept.starts).tolist() == [6]
+def test_rare_prefixes_leave_no_terms():
+    terms, language = divergence.find_terms(pa.array(["abcdef abcdefgh", "abcdefgh", "abc"])), np.zeros(3, np.uint64)
+    lengths = lambda filters: (lambda t: (t.ends - t.starts).tolist())(divergence.frequent_terms(terms, filters, language))
+    all_, none = (np.full((1 << divergence.FILTER_BITS) // 8, bits, np.uint8) for bits in (255, 0))
+    assert (lengths({6: all_, 12: all_}), lengths({6: all_, 12: none}), lengths({6: none, 12: all_})) == ([6, 8, 8, 3], [6, 3], [])
 
 
 def test_shares_are_exact_for_large_counts():
