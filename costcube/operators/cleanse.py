@@ -48,9 +48,10 @@ class RejectedRowsError(RuntimeError):
     """Raised when a load finds invalid export rows and quarantine is not allowed."""
 
 
-def filter_date_range(rows: DataFrame, date_from, date_to) -> DataFrame:
-    """Rows dated in the inclusive range; applied before any repair so Parquet can prune."""
-    return rows.where(F.col("Date").between(F.lit(date_from), F.lit(date_to)))
+def filter_date_range(rows: DataFrame, date_from, date_to, undated: bool = False) -> DataFrame:
+    """Rows dated in the inclusive range, and with ``undated`` those without a date; applied before any repair so Parquet can prune."""
+    inside = F.col("Date").between(F.lit(date_from), F.lit(date_to))
+    return rows.where(inside | F.col("Date").isNull() if undated else inside)
 
 
 def repair_export_rows(rows: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from costcube.functions.keys import record_key
 from costcube.operators import cleanse, load_journal, store
 from costcube.operators.model import refresh_model, write_model
-from costcube.schema import PROFILED_TEXT_FIELDS, STORE_COLUMNS
+from costcube.schema import FEED_FIELDS, PROFILED_TEXT_FIELDS, STORE_COLUMNS
+from costcube.sources.usage_csv import read_usage_csv, with_export_ids
 
 log = logging.getLogger(__name__)
 
@@ -134,6 +135,35 @@ def restatement_delta_by_date(records: DataFrame, after: DataFrame) -> DataFrame
     )
 
 
+def stage_usage_files(spark: SparkSession, paths, manifest: DataFrame, date_from: dt.date, date_to: dt.date, work_path: str) -> DataFrame:
+    """Stage landed files for a date window: their valid lines dated in it, repaired and typed, each with its export_id.
+
+    Lines dated outside the window are dropped before any repair or rule; those without a
+    date are rejected. Rejected lines go to ``work_path/quarantine`` with their file, line
+    and reasons. The stage is written to ``work_path/stage`` and counted.
+    """
+    rows = read_usage_csv(spark, paths)
+    dated = cleanse.filter_date_range(rows, date_from, date_to, undated=True)
+    # The quarantine names files, the stage exports.
+    checked = cleanse.check_export_rows(with_export_ids(dated.withColumn("file", F.col("source_file")), manifest))
+    checked.write.parquet(f"{work_path}/checked")
+    valid = cleanse.split_checked_rows(spark.read.parquet(f"{work_path}/checked"), f"{work_path}/quarantine", allow_rejects=True)
+    log.info("staged %d lines", store.stage_usage(valid.select("export_id", *FEED_FIELDS, "Tags"), f"{work_path}/stage"))
+    return spark.read.parquet(f"{work_path}/stage")
+
+
+def compare_rejects(streamed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Lines that the stream or the batch rejects, and whether each did; reasons are the stream's where it has any."""
+    keys = ["export_id", "line_no"]
+    joined = streamed.select(*keys, F.col("reasons").alias("_streamed")).join(batch.select(*keys, F.col("reasons").alias("_batch")), keys, "full")
+    return joined.select(
+        *keys,
+        F.col("_streamed").isNotNull().alias("stream_rejected"),
+        F.col("_batch").isNotNull().alias("batch_rejected"),
+        F.coalesce("_streamed", "_batch").alias("reasons"),
+    )
+
+
 def resume_stage(staged: DataFrame, reloaded: DataFrame, slice_from: dt.date, slice_to: dt.date) -> DataFrame:
     """The stage of one month slice after a stopped attempt is resumed.
 
@@ -196,11 +226,7 @@ def run_daily_load(
     checked = load_journal.stage(spark, run_path, rows, cleanse.check_export_rows)
     staged = cleanse.split_checked_rows(checked, f"{work_path}/quarantine", allow_rejects)
     slices = store.export_slices(exports, date_from, date_to)
-    counted = store.rows_per_slice(slices, staged)
-    # One row per restated day: small, and needed by several steps.
-    sources = spark.createDataFrame(store.date_sources(counted).select("Date", "export_id").collect(), "Date date, export_id long")
-    current = store.read_store(spark, store_path)
-    months = store.overwrite_months(store.touched_rows(current, staged, sources), store_path)
+    sources, months = store.apply_exports(spark, store_path, slices, staged)
     load_journal.mark_committed(spark, run_path)
     reconciled = store.reconcile_slices(slices, checked, staged)
     mismatches = store.warn_mismatches(reconciled)
@@ -212,7 +238,6 @@ def run_daily_load(
     compaction = store.compact_store(spark, store_path)
     return {
         "window": (date_from, date_to),
-        "slices": counted.select("export_id", "slice_from", "slice_to", "row_count").orderBy("landed_at", "export_id", "slice_from"),
         "months": months,
         "mismatches": mismatches,
         "reconciled": reconciled,

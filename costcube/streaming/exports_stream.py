@@ -23,26 +23,43 @@ from costcube.operators import cleanse, store
 
 log = logging.getLogger(__name__)
 
+#: A manifest may be this much older than the newest one and still count.
+NO_LIMIT = "100000000d"
+
 MANIFEST_SCHEMA = (
     "export_id bigint, range_from date, range_to date, landed_at timestamp, file_name string, "
     "preamble string, header array<string>"
 )
 
 
+def quarantine_path(work_path: str) -> str:
+    return f"{work_path}/quarantine"
+
+
+def read_quarantine(spark: SparkSession, work_path: str) -> DataFrame:
+    """Lines that the stream has rejected so far, each once: ``batch, export_id, line_no, reasons``."""
+    schema = "export_id long, line_no long, reasons array<string>, batch long"
+    path = quarantine_path(work_path)
+    return spark.read.schema(schema).parquet(path) if store.exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def apply_exports(
-    spark: SparkSession, exports: DataFrame, export_rows: DataFrame, store_path: str, work_path: str
+    spark: SparkSession, exports: DataFrame, export_rows: DataFrame, store_path: str, work_path: str, batch_id: int
 ) -> list[str]:
-    """Restate the store with a batch of exports, in landed order; returns touched months."""
+    """Restate the store with a batch of exports, in landed order; returns touched months.
+
+    The rejected lines of a batch have a folder of their own in the quarantine. A batch that runs
+    again after a stop replaces it, so no line is listed twice.
+    """
     ids = [r["export_id"] for r in exports.select("export_id").collect()]
     if not ids:
         return []
     store.finish_overwrites(spark, store_path)
-    rows = export_rows.where(F.col("export_id").isin(ids))
-    valid = cleanse.split_export_rows(rows, f"{work_path}/quarantine", allow_rejects=True)
-    sources = store.date_sources(store.rows_per_slice(store.export_slices(exports), valid))
-    current = store.read_store(spark, store_path)
-    touched = store.touched_rows(current, valid, sources)
-    months = store.overwrite_months(touched, store_path)
+    checked_path = f"{work_path}/checked/batch={batch_id}"
+    cleanse.check_export_rows(export_rows.where(F.col("export_id").isin(ids))).write.mode("overwrite").parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    valid = cleanse.split_checked_rows(checked, f"{quarantine_path(work_path)}/batch={batch_id}", allow_rejects=True)
+    _, months = store.apply_exports(spark, store_path, store.export_slices(exports), valid)
     log.info("applied exports %s, rewrote months %s", ids, months)
     return months
 
@@ -59,12 +76,12 @@ def run_export_stream(
     manifests = (
         spark.readStream.schema(MANIFEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
-        .option("maxFileAge", "3650d")
+        .option("maxFileAge", NO_LIMIT)
         .parquet(manifest_dir)
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_exports(spark, batch, export_rows, store_path, f"{work_path}/batch-{batch_id}")
+        apply_exports(spark, batch, export_rows, store_path, work_path, batch_id)
 
     query = (
         manifests.writeStream.foreachBatch(apply_batch)

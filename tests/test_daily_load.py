@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from costcube.operators import cleanse, load_journal, store
 from costcube.plans import loads
+from costcube.schema import ALL_FEED_FIELDS
+from costcube.sources.usage_csv import TYPED_FIELDS
+from costcube.streaming import exports_stream
 from tests.helpers import bag, record, records_df
 
 D = dt.date
@@ -108,3 +111,33 @@ def test_rejected_lines_stop_a_load_or_are_kept(spark, held, tmp_path, caplog):
     assert costs(spark, path) == [c for c in WANTED if c[0] != "04-03"]
     assert bag(spark.read.parquet(str(tmp_path / "b" / "quarantine")).select("export_id", "line_no")) == {(2, 5): 1}
     assert "export 2 slice 2026-04-01..2026-04-12: read 3 rows, committed 2" in caplog.text
+
+
+def test_rejects_of_stream_and_batch_are_compared(spark):
+    rows = lambda *lines: spark.createDataFrame([(1, line, [reason]) for line, reason in lines], "export_id long, line_no long, reasons array<string>")
+    found = loads.compare_rejects(rows((1, "a"), (2, "b")), rows((2, "c"), (3, "d"))).orderBy("line_no").collect()
+    assert [tuple(r[1:]) for r in found] == [(1, True, False, ["a"]), (2, True, True, ["b"]), (3, False, True, ["d"])]
+
+
+def test_a_batch_that_runs_again_quarantines_no_line_twice(spark, held, tmp_path):
+    path, exports, lines = held
+    bad = lines.withColumn("Tags", F.when(F.col("line_no").isin(1, 5), "[").otherwise(F.col("Tags")))
+    for batch_id, export_id in ((0, 1), (1, 2), (1, 2)):
+        exports_stream.apply_exports(spark, exports.where(F.col("export_id") == export_id), bad, path, str(tmp_path / "work"), batch_id)
+    found = exports_stream.read_quarantine(spark, str(tmp_path / "work")).collect()
+    assert sorted((r.batch, r.line_no, *r.reasons) for r in found) == [(0, 1, "tags_malformed"), (1, 5, "tags_malformed")]
+    assert exports_stream.read_quarantine(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_files_are_staged_for_a_window(spark, tmp_path):
+    header = [*ALL_FEED_FIELDS, "BillingCurrency"]
+    typed = {"ChargesBilledSeparately": "True", "MeterId": "m"} | {c: "1" for c in TYPED_FIELDS if c not in ("Date", "ChargesBilledSeparately")}
+    days = ["2026-03-31", "2026-04-01", "2026-04-12", "", "2026-04-13", "2026-04-02"]
+    rows = [typed | {"Date": day, "Tags": "[" if i in (0, 5) else "", "BillingCurrency": "EUR"} for i, day in enumerate(days)]
+    text = "\n".join(["", ",".join(header), *(",".join(row.get(c, "") for c in header) for row in rows)])
+    (tmp_path / "one.csv").write_text(text)
+    exports = spark.createDataFrame([(7, "in/one.csv")], "export_id long, file_name string")
+    stage = loads.stage_usage_files(spark, str(tmp_path / "*.csv"), exports, D(2026, 4, 1), D(2026, 4, 12), str(tmp_path / "work"))
+    assert sorted((r.export_id, r.Date.day, r.ResourceGuid[:8]) for r in stage.collect()) == [(7, 1, "00000000"), (7, 12, "00000000")]
+    rejected = spark.read.parquet(str(tmp_path / "work" / "quarantine")).orderBy("file_line").collect()
+    assert [(r.file.rsplit("/", 1)[1], r.file_line, r.reasons) for r in rejected] == [("one.csv", 6, ["missing:Date"]), ("one.csv", 8, ["tags_malformed"])]
