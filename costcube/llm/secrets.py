@@ -8,12 +8,14 @@ enough is a span of its own, beside those of the known forms.
 from __future__ import annotations
 
 import math
+import string
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costcube.llm.quality import bound
-from costcube.llm.text import read_table, whole_text
+from costcube.llm.text import kept, read_table, whole_text
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
@@ -21,11 +23,27 @@ HEX = r"[0-9a-f]{16,}"
 #: Runs that the models judge.
 RUN = r"[A-Za-z0-9+/_=-]{20,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: Least mean log-likelihood ratio of a character pair in a random string.
-LEAST_RATIO = 0.5
 #: Documents from which the models take their labelled samples.
-SAMPLE_DOCUMENTS = 2000
+SAMPLE_DOCUMENTS = 1000
+#: Words that each of them, and the list above, adds to the ordinary samples at most.
+SAMPLE_WORDS = 45
+#: Pairs seen after a character before they count as much as the kinds of characters do.
+PRIOR = 200.0
+#: Least mean ratio of a random string where too few documents are there to set it.
+DEFAULT_LEAST = 0.5
 MASK = "[secret]"
+#: Words of code and of file systems, as labelled samples beside those of the documents.
+CODE_WORDS = """
+    abstract access account adapter address async attribute author backup base batch binary block buffer build byte cache callback channel class
+    client cluster code commit config connection console constant container context controller core data database default device display document
+    download dynamic error event example exception factory field file filter folder format function handler hash host http image import index input
+    integer item java length library listener logger main manager master message method migration model module monitor name node object path pattern
+    pool prefix private process program protocol provider proxy public python query queue range read record reference registry release remote render
+    report repository request resource response result role root route rule runtime schema scope script search section select sequence serial server
+    service session setting share single singleton site size socket source specification stack standard state static status storage stream string
+    style subject switch symbol sync system table target task template test text thread time timeout token tools trace transaction transfer type unit
+    update upload user util value variable vector version view virtual volume widget window work wrapper write
+"""
 _STEP = 1000
 
 
@@ -61,42 +79,83 @@ def _pairs(run: Column) -> Column:
     return bound(codes, lambda c: F.transform(F.slice(c, F.lit(2), F.greatest(F.size(c) - 1, F.lit(0))), lambda x, i: F.get(c, i) * len(ALPHABET) + x))
 
 
-def train(documents: DataFrame) -> list[float]:
-    """Log-likelihood ratio, random against ordinary, of each character after each other.
+def _ordinary_forms(words: Column, number: Column) -> Column:
+    """Identifiers, constants, class names and paths, each of three words, and numbers, dates, alphabets and separators."""
+    day = F.date_add(F.lit("2000-01-01").cast("date"), (number % 10_000).cast("int")).cast("string")
+    plain = F.array(F.lit(string.ascii_lowercase), F.lit(string.ascii_uppercase), F.lit(string.digits * 2), *(F.lit(c * 24) for c in "-_=/"), number.cast("string"), F.concat(F.lit("/report_"), day, F.lit("/log-"), day))
+    three = F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - 3), lambda i: i % 3 == 0), lambda i: F.slice(words, i + 1, F.lit(3)))
+    joined = lambda by: (lambda w: F.array_join(w, by))
+    camel = lambda w: F.array_join(F.transform(w, F.initcap), "")
+    forms = (joined("_"), joined("-"), lambda w: F.concat(F.lit("/"), joined("/")(w)), lambda w: F.upper(joined("_")(w)), camel, lambda w: F.concat(joined("/")(w), F.lit("2/"), camel(w)), joined("="))
+    return F.concat(plain, F.when(F.size(words) > 2, F.flatten(F.transform(three, lambda w: F.array(*(form(w) for form in forms))))).otherwise(F.array()))
+
+
+def _smoothed(counts: dict[int, int]) -> list[float]:
+    """Chance of each character after each other. What was rarely seen follows from the kinds of both characters."""
+    size = len(ALPHABET)
+    kind = [0 if c.isupper() else 1 if c.islower() else 2 if c.isdigit() else 3 + "+/_=-".index(c) for c in ALPHABET]
+    members = [kind.count(k) for k in range(8)]
+    kinds = [[1.0] * 8 for _ in range(8)]
+    for pair, n in counts.items():
+        kinds[kind[pair // size]][kind[pair % size]] += n
+    chance = []
+    for a in range(size):
+        row = [counts.get(a * size + b, 0) for b in range(size)]
+        expected = [kinds[kind[a]][kind[b]] / sum(kinds[kind[a]]) / members[kind[b]] for b in range(size)]
+        chance += [(n + PRIOR * e) / (sum(row) + PRIOR) for n, e in zip(row, expected, strict=True)]
+    return chance
+
+
+class Model(NamedTuple):
+    ratios: list[float]  #: log-likelihood ratio, random against ordinary, of each character after each other
+    least: float  #: least mean ratio of a random string
+
+
+def _mean_ratio(ratios: list[float], run: Column) -> Column:
+    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
+    return bound(_pairs(run), lambda p: F.aggregate(p, F.lit(0.0), lambda s, x: s + F.get(table, x)) / F.size(p))
+
 
-    The samples come from at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of
-    the id: their words of letters, digits, ``_`` and ``-`` (without long digit groups)
-    are labelled ordinary; digests of their ids, written in base 16, base 64 and
-    capitals, are labelled random. Only counts of character pairs reach the driver.
+def train(documents: DataFrame) -> Model:
+    """Learns both models, and the ratio that tells them apart, from labelled samples.
+
+    The samples come from at most ``SAMPLE_DOCUMENTS`` documents, chosen by a hash of the
+    id. ``SAMPLE_WORDS`` words of each, and as many of ``CODE_WORDS``, count as ordinary once they are
+    joined as names, constants, classes and paths are; digests of the ids, written in base 16,
+    base 64, capitals and small letters, count as random. The models learn from three quarters of
+    the documents. On the others, the least ratio is set between the highest of ordinary and the
+    lowest of random samples. Only counts of character pairs and these two ratios reach the driver.
     """
     chosen = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     sample = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi")
-    key = F.col("doc_id").cast("string")
+    key = F.coalesce(F.col("doc_id").cast("string"), F.lit(""))
     digest = lambda salt: F.sha2(F.concat(key, F.lit(salt)), 256)
-    base64 = F.regexp_replace(F.base64(F.unhex(digest("b"))), r"\s", "")
-    random = F.array(digest("a"), base64, F.upper(F.regexp_replace(F.base64(F.unhex(digest("c"))), "[^A-Za-z0-9]", "")))
-    ordinary = F.filter(F.regexp_extract_all(whole_text(), F.lit(r"[A-Za-z0-9_-]{4,}"), F.lit(0)), lambda w: ~w.rlike(r"[0-9]{3}|[0-9][A-Za-z]+[0-9]"))
-    labelled = sample.select(F.lit(True).alias("random"), F.explode(random).alias("run")).unionByName(
-        sample.select(F.lit(False).alias("random"), F.explode(ordinary).alias("run"))
-    )
-    size = len(ALPHABET)
-    counts = {True: [1.0] * size**2, False: [0.05] * size**2}
-    for r in labelled.select("random", F.explode(_pairs(F.col("run"))).alias("pair")).groupBy("random", "pair").count().collect():
-        counts[r.random][r.pair] += r["count"]
-    chance = {k: [c / sum(v[i - i % size : i - i % size + size]) for i, c in enumerate(v)] for k, v in counts.items()}
-    return [math.log(a / b) for a, b in zip(chance[True], chance[False], strict=True)]
-
-
-def find_spans(ratios: list[float], text: Column) -> Column:
+    base64 = lambda salt, other="[^A-Za-z0-9+/=]": F.regexp_replace(F.base64(F.unhex(digest(salt))), other, "")
+    random = F.array(digest("a"), base64("b"), F.upper(base64("c", "[^A-Za-z0-9]")), F.lower(base64("d", "[^A-Za-z0-9]")))
+    own = F.transform(F.regexp_extract_all(whole_text(), F.lit(r"[A-Za-z]{3,}"), F.lit(0)), F.lower)
+    code = F.split(F.lit(" ".join(CODE_WORDS.split())), " ")
+    # Code words come in another order for each document, so that all sorts of them meet.
+    mixed = F.transform(F.array_sort(F.transform(code, lambda w: F.struct(F.xxhash64(w, key).alias("turn"), w.alias("word")))), lambda x: x["word"])
+    kinds = F.array(F.struct(F.lit(True).alias("random"), random.alias("runs")), *(F.struct(F.lit(False).alias("random"), _ordinary_forms(F.slice(w, 1, SAMPLE_WORDS), F.abs(F.xxhash64(key, F.lit(2)))).alias("runs")) for w in (own, mixed)))
+    labelled = sample.select((F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4)) > 0).alias("learn"), F.inline(kinds)).select("learn", "random", F.explode("runs").alias("run"))
+    labelled = kept(labelled.where(F.length("run") > 1))
+    counts: dict[bool, dict[int, int]] = {True: {}, False: {}}
+    for r in labelled.where("learn").select("random", F.explode(_pairs(F.col("run"))).alias("pair")).groupBy("random", "pair").count().collect():
+        counts[r.random][r.pair] = r["count"]
+    ratios = [math.log(a / b) for a, b in zip(_smoothed(counts[True]), _smoothed(counts[False]), strict=True)]
+    scored = labelled.where(~F.col("learn") & (F.length("run") >= 20)).select("random", _mean_ratio(ratios, F.col("run")).alias("ratio"))
+    edges = scored.agg(F.percentile_approx(F.when(~F.col("random"), F.col("ratio")), 0.9999), F.percentile_approx(F.when(F.col("random"), F.col("ratio")), 0.01)).first()
+    return Model(ratios, sum(edges) / 2 if None not in tuple(edges) else DEFAULT_LEAST)
+
+
+def find_spans(model: Model, text: Column) -> Column:
     """All spans of a text by start and kind: the known forms, then ``random`` runs."""
-    table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
-    ratio = lambda run: bound(_pairs(run), lambda p: F.aggregate(p, F.lit(0.0), lambda s, x: s + F.get(table, x)) / F.size(p))
     return F.array_sort(
         F.concat(
             _spans(text, ASSIGN, "assign", 0, lambda m: F.length(F.regexp_extract(m, ASSIGN, 2)) >= 12),
             _spans(text, ACCESS, "access", 1),
             _spans(text, HEX, "hex", 2),
-            _spans(text, RUN, "random", 3, lambda m: ratio(m) >= LEAST_RATIO),
+            _spans(text, RUN, "random", 3, lambda m: _mean_ratio(model.ratios, m) >= model.least),
         )
     )
 
