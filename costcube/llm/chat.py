@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costcube.llm.text import read_table
 
-#: Turn numbers per part: longer conversations are hashed and rendered in parts.
+#: Turn numbers per part: longer conversations are hashed and rendered in parts, which are then joined.
 PART_TURNS = 256
 
 
@@ -55,18 +55,16 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
 def render(conversations: DataFrame) -> DataFrame:
     """Maximal conversations as text, each turn in role markers.
 
-    Returns ``conv_id, part, n_turns, text``; a conversation of over ``PART_TURNS`` turn
-    numbers has several parts. Turns with the same number are ordered by role and text,
-    rows that repeat count once, a null role is ``unknown`` and a null text empty.
+    Returns ``conv_id, n_turns, text``, one row for each conversation however long it is.
+    Turns with the same number are ordered by role and text, rows that repeat count once, a
+    null role is ``unknown`` and a null text empty. An empty table gives no rows.
     """
     turns = _turns(conversations).join(maximal_conversations(conversations), "conv_id", "left_semi")
     line = F.concat(F.lit("<|"), F.col("role"), F.lit("|>\n"), F.col("text"), F.lit("<|end|>\n"))
     lines = F.array_sort(F.collect_set(F.struct("turn", "role", line.alias("line"))))
-    return (
-        turns.groupBy("conv_id", "part")
-        .agg(lines.alias("lines"))
-        .select("conv_id", "part", F.size("lines").cast("long").alias("n_turns"), F.array_join("lines.line", "").alias("text"))
-    )
+    parts = turns.groupBy("conv_id", "part").agg(lines.alias("lines")).select("conv_id", "part", F.size("lines").alias("n"), F.array_join("lines.line", "").alias("text"))
+    whole = F.array_sort(F.collect_list(F.struct("part", "text")))
+    return parts.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), whole.alias("parts")).select("conv_id", "n_turns", F.array_join("parts.text", "").alias("text"))
 
 
 def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:

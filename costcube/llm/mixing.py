@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from costcube.llm.text import WHITE, count_words, kept, read_table, whole_text
+from costcube.llm.text import WHITE, WORD, count_words, kept, read_table, whole_text
 
 BLOCK_WORDS = 50
 SHARD_WORDS = 4_000_000
@@ -108,16 +108,19 @@ def mixed_documents(documents: DataFrame, seed: int = 1) -> DataFrame:
     """The documents of the mix, with the columns of the input.
 
     A document comes once for each time it is taken whole. Of one that is taken in
-    part, a further row holds the words taken, with single blanks between them and
-    ``n_chars`` to match. Documents of which the mix takes nothing are left out. Rows
-    with the same ``doc_id`` are all taken as often as one of them.
+    part, a further row holds the passage taken, cut out of the text with its line breaks and
+    indents, with ``n_chars`` to match; one that runs over the end goes on at the start
+    in a new line. Documents of which the mix takes nothing are left out, as are all null and
+    empty texts. Rows with the same ``doc_id`` are all taken as often as one of them.
     """
     inner = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
     plan = mix(documents, seed).select(F.col("doc_id").alias("id"), "size", "taken", "skipped").where("taken > 0").dropDuplicates(["id"])
     copies = F.expr("transform(sequence(1L, (taken + size - 1) div size), i -> least(size, taken - (i - 1) * size))")
-    words = F.filter(F.split(F.col("row.text"), WHITE), lambda w: w != "")
+    # Each word with the white space before it; the line break in front parts the end of a text from its start.
+    words = F.regexp_extract_all(F.concat(F.lit("\n"), F.col("row.text")), F.lit(WHITE + WORD), F.lit(0))
     turned = F.concat(F.slice(words, F.col("skipped").cast("int") + 1, F.col("size").cast("int")), F.slice(words, F.lit(1), F.col("skipped").cast("int")))
-    text = F.when(F.col("part") < F.col("size"), F.array_join(F.slice(turned, F.lit(1), F.col("part").cast("int")), " ")).otherwise(F.col("row.text"))
+    passage = F.substring(F.array_join(F.slice(turned, F.lit(1), F.col("part").cast("int")), ""), 2, 1 << 30)
+    text = F.when(F.col("part") < F.col("size"), passage).otherwise(F.col("row.text"))
     changed = {"text": text, "n_chars": F.when(F.col("part") < F.col("size"), F.length(text)).otherwise(F.col("row.n_chars")).cast("long")}
     return (
         inner.join(plan, "id")

@@ -25,16 +25,16 @@ _END = b"\r\n\r\n"
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = LEAST_REVISIT_BYTES) -> DataFrame:
-    """Adds ``refers_to``, the smallest key with the same digest, to records that repeat one.
+    """``key, digest, refers_to`` of the records that repeat another; ``refers_to`` is the smallest key with the same digest.
 
-    Takes ``key, digest, bytes``. Originals are found by pre-aggregated minimum; the
+    Takes ``key, digest, bytes``. A key that repeats with another payload is judged by each payload. Originals are found by pre-aggregated minimum; the
     table of digests that occur twice is joined with salt, so that a payload that
     fills a large part of the archive is spread over several tasks.
     """
     long = headers.where(F.col("bytes") >= least_bytes)
     first = long.groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("n")).where("n > 1")
     revisits = join_salted(long, first.drop("n"), ["digest"]).where("key > first")
-    return revisits.select("key", F.col("first").alias("refers_to"))
+    return revisits.select("key", "digest", F.col("first").alias("refers_to")).distinct()
 
 
 def write_archives(records: DataFrame, path: str) -> None:
@@ -61,7 +61,7 @@ def write_archives(records: DataFrame, path: str) -> None:
         field("Content-Length", F.octet_length(block).cast("string")),
         F.lit("\r\n"),
     )
-    whole.join(revisits, "key", "left").select(F.concat(header, block).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
+    whole.join(revisits, ["key", "digest"], "left").select(F.concat(header, block).alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").text(path)
 
 
 def _records(pieces: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -119,8 +119,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def archive_pages(pages: DataFrame) -> DataFrame:
     """Writes the pages as archives in the shared scratch folder and reads these back.
 
-    Pages are told apart by ``page_id``, which must not repeat. A null page counts as
-    an empty one.
+    A null page counts as an empty one. Rows that repeat a ``page_id`` get a record each, and none
+    loses its payload; an empty table gives no rows.
     """
     path = scratch_path(pages.sparkSession, "warc")
     write_archives(pages.select(F.col("page_id").alias("key"), "url", F.col("html").alias("payload")), path)
