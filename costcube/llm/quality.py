@@ -13,9 +13,11 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costcube.llm.text import WHITE, kept, read_table, whole_text
+from costcube.llm.text import WHITE, WHITE_CHARACTERS, kept, read_table, whole_text
 
 SYMBOLS = r"[#*$%&|<>]"
+#: A line that ends otherwise breaks off, as in lists of words, menus and garbled text.
+LINE_ENDS = ".!?…。！？:;\"'”’»)"
 
 
 def bound(value: Column, use) -> Column:
@@ -44,6 +46,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     text = whole_text()
     words = F.filter(F.split(text, WHITE), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
+    is_open = lambda line: F.instr(F.lit(LINE_ENDS), F.right(F.rtrim(line, F.lit(WHITE_CHARACTERS)), F.lit(1))) == 0
     counts = bound(
         words,
         lambda w: F.struct(
@@ -56,7 +59,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         "doc_id",
         counts.alias("counts"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        bound(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"))).alias("lines"),
+        bound(lines, lambda x: F.struct(F.size(x).alias("all"), F.size(F.array_distinct(x)).alias("distinct"), F.size(F.filter(x, is_open)).alias("open"))).alias("lines"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_upper"),
     ).select(
         "doc_id",
@@ -66,6 +69,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
         (F.col("lines.all") - F.col("lines.distinct")).cast("long").alias("n_dup_lines"),
         "counts.n_repeat_words",
         F.col("lines.all").alias("n_lines"),
+        F.col("lines.open").alias("n_open_lines"),
         "n_upper",
     )
 
@@ -74,6 +78,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 RULES = {
     "symbols": ("n_symbols / n_words", 0.02, 0.1),
     "repeated_lines": ("n_dup_lines / n_lines", 0.05, 0.3),
+    "open_lines": ("n_open_lines / n_lines", 0.02, 0.1),
     "repeated_words": ("n_repeat_words / n_words", 0.1, 0.3),
     "capitals": ("n_upper / word_chars", 0.1, 0.3),
     "long_words": ("word_chars / n_words", 8.0, 12.0),
