@@ -164,6 +164,17 @@ def test_compaction_settles_in_one_run(spark, tmp_path):
     assert bag(store.read_store(spark, path)) == before
 
 
+def test_a_month_that_compresses_well_is_dealt_to_several_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MOST_ROWS", 100)
+    path = str(tmp_path / "store")
+    rows = records_df(spark, [record(RecordId=f"r{i}", Date=D(2026, 3, 1 + i % 28)) for i in range(400)])
+    rows.repartition(20).withColumn(store.MONTH, store.month_of("Date")).write.partitionBy(store.MONTH).parquet(path)
+    before = bag(store.read_store(spark, path))
+    (month,) = store.compact_store(spark, path).collect()
+    assert (month["files"], month["ideal_files"], month["files_after"]) == (20, 4, 4)
+    assert [r["action"] for r in store.compact_store(spark, path).collect()] == ["skip"] and bag(store.read_store(spark, path)) == before
+
+
 def test_reconciliation_finds_a_lost_row(spark, caplog):
     staged = staged_rows(spark, [D(2026, 3, 2), D(2026, 3, 2), D(2026, 3, 3), D(2026, 4, 1)])
     sources = spark.createDataFrame([(D(2026, 3, d), 7) for d in (2, 3, 4)] + [(D(2026, 4, 1), 7)], "Date date, export_id long")
