@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from costcube.operators import cleanse, store
 from costcube.plans import loads
 from costcube.sources.tables import read_export_rows
-from tests.helpers import bag, record, records_df
+from tests.helpers import bag, record, records_df, tags_df
 
 D = dt.date
 
@@ -136,6 +136,29 @@ def test_month_overwrite_leaves_other_months(spark, tmp_path):
     assert sorted(r["RecordId"] for r in store.read_store(spark, path).collect()) == ["a", "c"]
 
 
+def test_new_store_nests_tags_in_few_files(spark, tmp_path, monkeypatch):
+    path, rows = str(tmp_path / "store"), [record(RecordId=f"r{i}", Date=D(2026, 1 + i % 2, 1 + i % 9)) for i in range(400)]
+    records = records_df(spark, rows + rows[:3]).drop("Tags").repartition(7)
+    tags = tags_df(spark, [(f"r{i}", f"n{j}", str(i)) for i in range(0, 500, 3) for j in range(2)])
+    for most, files in ((500, 1), (50, 5)):
+        monkeypatch.setattr(store, "ROWS_OF_A_FILE", most)
+        store.create_store(records, tags, path)
+        assert bag(store.read_store(spark, path).select(*store.STORE_COLUMNS)) == bag(store.nest_tags(records, tags))
+        found = store.store_files(spark, path).groupBy("Month").count().collect()
+        assert len(found) == 2 and all(1 <= r["count"] <= files for r in found)
+
+
+def test_restated_months_move_only_new_records(spark, tmp_path):
+    path = str(tmp_path / "store")
+    store.write_store(march_store(spark), path)
+    sources = spark.createDataFrame([(D(2026, 3, 2), 1)], "Date date, export_id long")
+    rows = store.touched_rows(store.read_store(spark, path), staged_rows(spark, [D(2026, 3, 2)], export_id=1), sources)
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    kept, new = (plan.children().apply(i).toString() for i in (0, 1))
+    assert plan.nodeName() == "Union" and "RebalancePartitions" not in kept and "RebalancePartitions" in new
+    assert "Sort [InstanceId" in new  # Alike rows are moved together.
+
+
 def test_compaction_rebuilds_fragmented_months_and_keeps_rows(spark, tmp_path):
     path = str(tmp_path / "store")
     rows = records_df(spark, [record(RecordId=f"r{i}", Date=D(2026, 3 + i % 2, 1 + i % 28), Cost=i) for i in range(200)])
