@@ -148,6 +148,21 @@ def test_new_store_nests_tags_in_few_files(spark, tmp_path, monkeypatch):
         assert len(found) == 2 and all(1 <= r["count"] <= files for r in found)
 
 
+def test_store_keeps_records_of_a_resource_together(spark, tmp_path):
+    path = str(tmp_path / "store")
+    rows = [record(RecordId=f"r{i}", InstanceId=f"/vm/{i * 7 % 10}", Date=D(2026, 1 + i % 2, 3)) for i in range(200)]
+    records = records_df(spark, rows).drop("Tags").coalesce(1)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # As for tags that are too large to be sent to every task.
+    store.create_store(records, tags_df(spark, [(f"r{i}", "env", "prod") for i in range(0, 200, 3)]), path)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    for _ in range(2):
+        for month in ("2026-01", "2026-02"):
+            found = [r["InstanceId"] for r in spark.read.parquet(f"{path}/Month={month}").coalesce(1).collect()]
+            assert len(found) == 100 and found == sorted(found)
+        store.overwrite_months(store.read_store(spark, path), path)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_restated_months_move_only_new_records(spark, tmp_path):
     path = str(tmp_path / "store")
     store.write_store(march_store(spark), path)
