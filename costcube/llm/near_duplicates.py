@@ -31,6 +31,8 @@ BANDS, ROWS, COMPONENTS = 25, 5, 128
 GROUP = 1000
 #: Counters for how many texts hold a shingle, as a power of two; shingles share them by hash.
 COUNTER_BITS = 20
+#: Size of the bitmap, in 64-bit words, that stands for all shingles of a text; a power of two.
+BITMAP_WORDS = 16
 #: Most ids that are sent to every task.
 MOST_SENT = 1_000_000
 
@@ -172,10 +174,18 @@ def _holders(texts: DataFrame) -> np.ndarray:
     return holders
 
 
+def bitmap(elements: np.ndarray) -> np.ndarray:
+    """Signed 64-bit words with a bit set for each shingle, chosen by its hash."""
+    bits = np.zeros(64 * BITMAP_WORDS, np.uint8)
+    bits[elements & np.uint64(len(bits) - 1)] = 1
+    return np.packbits(bits).view(np.int64)
+
+
 def _rare_shingles(holders: np.ndarray):
     """The rarest shingles of each text, with the share of its weight that rarer ones have.
 
-    Shingles that no other text holds count in the share but give no row.
+    Shingles that no other text holds count in the share but give no row. Each row has the bitmap of
+    all shingles, the weight of the text and how much of it exceeds the number of bits.
     """
 
     def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -186,7 +196,21 @@ def _rare_shingles(holders: np.ndarray):
                 order = np.lexsort((elements, n))
                 rarer = (np.cumsum(weights[order]) - weights[order]) / weights.sum()
                 wanted = (rarer <= 1 - LEAST_SIMILARITY + 1e-9) & (n[order] > 1)
-                yield pd.DataFrame({"shingle": elements[order][wanted].view(np.int64), "doc_id": doc_id, "class_id": class_id, "rarer": rarer[wanted]})
+                if not wanted.any():
+                    continue
+                bits, weight = bitmap(elements), int(weights.sum())
+                hidden = weight - int(np.bitwise_count(bits.view(np.uint64)).sum())
+                yield pd.DataFrame(
+                    {
+                        "shingle": elements[order][wanted].view(np.int64),
+                        "doc_id": doc_id,
+                        "class_id": class_id,
+                        "rarer": rarer[wanted],
+                        "bits": [bits] * int(wanted.sum()),
+                        "weight": weight,
+                        "hidden": hidden,
+                    }
+                )
 
     return rare
 
@@ -197,17 +221,29 @@ def pairs_by_rare_shingles(texts: DataFrame) -> DataFrame:
     If shares ``x`` and ``y`` of the weights of two texts come before their first common
     shingle, their similarity is at most ``1 / (1 / (1 - x) + 1 / (1 - y) - 1)``. This holds for any
     order of the shingles; with rare ones first, what many texts share gives no pairs.
+
+    Variants of one long text share all but a few shingles. For them the same bound is taken with the
+    shares that the other text surely lacks: a bit that only one bitmap has stands for such a shingle.
     """
     most = 1 + 1 / LEAST_SIMILARITY + 1e-9
-    rare = kept(texts.mapInPandas(_rare_shingles(_holders(texts)), "shingle long, doc_id long, class_id long, rarer double"))
+    rare = kept(texts.mapInPandas(_rare_shingles(_holders(texts)), "shingle long, doc_id long, class_id long, rarer double, bits array<bigint>, weight long, hidden long"))
     groups = rare.groupBy("shingle").agg((F.count("*") / GROUP).cast("int").alias("more"), F.min("rarer").alias("least"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
     shared = join_salted(rare, groups.where((F.col("low") < F.col("high")) & (2 / (1 - F.col("least")) <= most)).select("shingle", "more"), ["shingle"])
     # One text of a pair has a share of at most 1/9 before the shingle; its row goes to all parts of the group.
+    about = ["class_id", "rarer", "bits", "weight", "hidden"]
     first = shared.where(2 / (1 - F.col("rarer")) <= most).select(
-        "shingle", F.explode(F.sequence(F.lit(0), "more")).alias("part"), F.col("doc_id").alias("other"), F.col("class_id").alias("other_class"), F.col("rarer").alias("other_rarer")
+        "shingle", F.explode(F.sequence(F.lit(0), "more")).alias("part"), F.col("doc_id").alias("other"), *(F.col(name).alias(f"other_{name}") for name in about)
+    )
+    dealt = shared.select("shingle", F.pmod(F.xxhash64("doc_id"), F.col("more") + 1).cast("int").alias("part"), "doc_id", *about)
+    common = sum((F.bit_count(F.get("bits", F.lit(i)).bitwiseAND(F.get("other_bits", F.lit(i)))) for i in range(BITMAP_WORDS)), F.lit(0))
+    near = (
+        (F.col("class_id") != F.col("other_class_id"))
+        & (1 / (1 - F.col("rarer")) + 1 / (1 - F.col("other_rarer")) <= most)
+        & (F.col("weight") / (F.col("hidden") + common) + F.col("other_weight") / (F.col("other_hidden") + common) <= most)
     )
-    dealt = shared.select("shingle", F.pmod(F.xxhash64("doc_id"), F.col("more") + 1).cast("int").alias("part"), "doc_id", "class_id", "rarer")
-    near = (F.col("class_id") != F.col("other_class")) & (1 / (1 - F.col("rarer")) + 1 / (1 - F.col("other_rarer")) <= most)
+    # Few bytes make many comparisons, so the tasks are not merged by the size of what they read.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt, first = (rows.repartition(tasks, "shingle", "part") for rows in (dealt, first))
     return dealt.join(first, ["shingle", "part"]).where(near).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
